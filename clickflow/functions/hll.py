@@ -1,0 +1,48 @@
+"""HyperLogLog registers in NumPy, for sketches kept in per-key stream state.
+
+Spark hashes visitors with 64-bit xxHash on the JVM; this helper only folds
+those hashes into 2^p one-byte registers and estimates the distinct count
+(Flajolet et al., 2007, with linear counting for small cardinalities).
+"""
+
+import numpy as np
+
+PRECISION = 12
+REGISTERS = 1 << PRECISION
+_LOW_BITS = 64 - PRECISION
+_LOW_MASK = np.uint64((1 << _LOW_BITS) - 1)
+
+
+def empty_registers(precision: int = PRECISION) -> np.ndarray:
+    """An empty sketch: all registers zero."""
+    return np.zeros(1 << precision, dtype=np.uint8)
+
+
+def add_hashes(registers: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Fold 64-bit hashes into ``registers`` (in place) and return them.
+
+    The top ``p`` bits choose the register; the register keeps the largest
+    position of the first set bit among the remaining bits.
+    """
+    if len(hashes) == 0:
+        return registers
+    precision = int(np.log2(len(registers)))
+    low_bits = 64 - precision
+    u = np.asarray(hashes, dtype=np.int64).view(np.uint64)
+    index = (u >> np.uint64(low_bits)).astype(np.int64)
+    rest = (u & np.uint64((1 << low_bits) - 1)).astype(np.float64)
+    _, exponent = np.frexp(rest)
+    rank = np.where(rest == 0, low_bits + 1, low_bits + 1 - exponent).astype(np.uint8)
+    np.maximum.at(registers, index, rank)
+    return registers
+
+
+def estimate(registers: np.ndarray) -> int:
+    """Estimated number of distinct hashes folded into ``registers``."""
+    m = len(registers)
+    alpha = 0.7213 / (1 + 1.079 / m)
+    raw = alpha * m * m / np.sum(np.ldexp(1.0, -registers.astype(np.int64)))
+    zeros = int(np.count_nonzero(registers == 0))
+    if raw <= 2.5 * m and zeros > 0:
+        return int(round(m * np.log(m / zeros)))
+    return int(round(raw))

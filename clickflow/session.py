@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -53,3 +54,32 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused location under the checkpoint folder for one run's table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by executors' Python workers.
+
+    Jobs that run Python on executors (grouped-state functions) call this
+    with no argument to ship ``clickflow`` itself; clusters that install the
+    package on every node can skip it. Zips the package once per Spark
+    context and adds it with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    sc = spark.sparkContext
+    shipped = getattr(sc, "_clickflow_shipped", set())
+    if package_dir in shipped:
+        return
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="clickflow-pyfiles-"), os.path.basename(package_dir) + ".zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    shipped.add(package_dir)
+    sc._clickflow_shipped = shipped
