@@ -32,8 +32,9 @@ def with_file_columns(lines: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``file_time`` from a file source's hidden metadata."""
     return lines.select(
         F.col("_metadata.file_name").alias("file_name"),
-        F.convert_timezone(F.lit("UTC"), F.col("_metadata.file_modification_time"))
-        .alias("file_time"),
+        F.convert_timezone(
+            F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+        ).alias("file_time"),
         F.col("value"),
     )
 

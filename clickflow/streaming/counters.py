@@ -11,7 +11,7 @@ is set: a late line updates its own hour for as long as the job runs.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,11 +105,12 @@ def start_batch_counts(
     preview_rows: int = 10,
     **run,
 ) -> Published:
-    """Count actions per (file, product, hour) of each micro-batch alone.
+    """Count actions per (file, product, hour) of each landed file alone.
 
-    Nothing carries over between batches. With ``preview`` the first
-    ``preview_rows`` rows of each batch (by product, then hour) are printed
-    and published there too.
+    Nothing carries over between files. Counts are grouped by file, so a
+    micro-batch of several files gives each file's own rows. With
+    ``preview`` the first ``preview_rows`` rows of each file (by product,
+    then hour) are printed and published there too.
     """
     target = Published(spark, out, FILE_COUNTS).prepare()
     if preview is not None:
@@ -119,10 +120,14 @@ def start_batch_counts(
         counts = rollups.activity_by_product(parsed_events(batch), ("file_name",) + KEY).persist()
         target.publish(counts, batch_id)
         if preview is not None:
-            first = counts.orderBy("product", "timestamp_hour").limit(preview_rows)
-            print(f"-------- batch {batch_id} --------")
-            first.show(preview_rows, truncate=False)
-            preview.publish(first, batch_id)
+            rank = F.row_number().over(Window.partitionBy("file_name").orderBy("product", "timestamp_hour"))
+            first = counts.withColumn("_rank", rank).where(F.col("_rank") <= preview_rows).persist()
+            for (name,) in first.select("file_name").distinct().orderBy("file_name").collect():
+                print(f"-------- batch {batch_id}, file {name} --------")
+                first.where(F.col("file_name") == name).orderBy("_rank").drop("_rank").show(
+                    preview_rows, truncate=False)
+            preview.publish(first.drop("_rank"), batch_id)
+            first.unpersist()
         counts.unpersist()
 
     start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
@@ -244,16 +249,20 @@ def start_live_views(spark: SparkSession, lines: DataFrame, out: str, checkpoint
 
 
 def start_latest_batch_view(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, **run) -> Published:
-    """A table whose view holds only the latest micro-batch's counts per key.
+    """A table whose view holds only the latest landed file's counts per key.
 
-    Each batch publishes its own partition; the view selects the latest
-    finished batch, so readers always see one whole batch, even while the
-    next one is written.
+    Each micro-batch publishes its own partition holding the counts of its
+    last file (by file time, then name; earlier files of the same batch
+    would be replaced at once anyway); the view selects the latest finished
+    batch, so readers always see one whole batch, even while the next one
+    is written.
     """
     target = Published(spark, out, COUNTS).prepare()
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        target.publish(rollups.activity_by_product(parsed_events(batch)), batch_id)
+        last = batch.agg(F.max(F.struct("file_time", "file_name")).alias("f")).select("f.file_name")
+        newest = batch.join(F.broadcast(last), "file_name", "left_semi")
+        target.publish(rollups.activity_by_product(parsed_events(newest)), batch_id)
 
     start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
     return target

@@ -57,6 +57,7 @@ SKETCH_STATE = T.StructType([
     T.StructField("last_batch", T.LongType()),
 ])
 SKETCH_ROWS = T.StructType([
+    T.StructField("file_name", T.StringType()),
     T.StructField("product", T.StringType()),
     T.StructField("timestamp_hour", T.LongType()),
     T.StructField("approx_visitors", T.LongType()),
@@ -67,33 +68,48 @@ SKETCH_ROWS = T.StructType([
 
 @dataclass(frozen=True)
 class IdleRule:
-    """Idle expiry on the batch clock."""
+    """Idle expiry on the batch clock; ``idle_timeout_s=None`` never expires."""
 
-    idle_timeout_s: float
+    idle_timeout_s: float | None
     tick_s: float = DEFAULT_TICK_S
 
     @property
-    def alive_batches(self) -> int:
+    def expires(self) -> bool:
+        return self.idle_timeout_s is not None
+
+    @property
+    def alive_batches(self) -> float:
         """A key is alive while the current batch is at most this many after its last."""
-        return int(self.idle_timeout_s // self.tick_s)
+        return float("inf") if not self.expires else int(self.idle_timeout_s // self.tick_s)
 
     @property
-    def restart_gap(self) -> int:
+    def restart_gap(self) -> float:
         """An event this many or more batches after the key's last starts it afresh."""
         return self.alive_batches + 2
 
+    def clock_ms(self, batch: int) -> int:
+        """Clock of a batch in ms. Batch 0 stands one tick after the epoch, because
+        rows at or before the watermark (which starts at 0) count as late."""
+        return int((batch + 1) * self.tick_s * 1000)
+
     def timeout_ms(self, last_batch: int) -> int:
-        return int(last_batch * self.tick_s * 1000 + self.idle_timeout_s * 1000)
+        return self.clock_ms(last_batch) + int(self.idle_timeout_s * 1000)
+
+    @property
+    def timeout_conf(self) -> str:
+        return GroupStateTimeout.EventTimeTimeout if self.expires else GroupStateTimeout.NoTimeout
 
 
 def _clocked(ingest: IngestTables, rule: IdleRule) -> DataFrame:
     events = ingest.events_stream()
-    clock = F.timestamp_seconds(F.col("file_seq") * F.lit(rule.tick_s))
-    return events.withColumn("clock", clock).withWatermark("clock", "0 seconds")
+    clock = F.timestamp_millis(((F.col("file_seq") + 1) * F.lit(rule.tick_s * 1000)).cast("bigint"))
+    events = events.withColumn("clock", clock)
+    return events.withWatermark("clock", "0 seconds") if rule.expires else events
 
 
 def _set_timeout(state: GroupState, rule: IdleRule, last_batch: int) -> None:
-    state.setTimeoutTimestamp(max(rule.timeout_ms(last_batch), state.getCurrentWatermarkMs() + 1))
+    if rule.expires:
+        state.setTimeoutTimestamp(max(rule.timeout_ms(last_batch), state.getCurrentWatermarkMs() + 1))
 
 
 def _counter_fn(rule: IdleRule, emit_each_batch: bool):
@@ -142,7 +158,7 @@ def start_idle_counters(
     out: str,
     checkpoint: str,
     *,
-    idle_timeout_s: float,
+    idle_timeout_s: float | None,
     tick_s: float = DEFAULT_TICK_S,
     emit_each_batch: bool = False,
     **run,
@@ -152,13 +168,14 @@ def start_idle_counters(
     Publishes, per micro-batch, each changed key's counts since its latest
     start (one row per file with events when ``emit_each_batch``, else one
     per key), and a ``deleted`` row when idle state is removed.
+    ``idle_timeout_s=None`` keeps keys forever.
     """
     ship_package(spark)
     rule = IdleRule(idle_timeout_s, tick_s)
     target = Published(spark, out, COUNTER_ROWS).prepare()
     flagged = _clocked(ingest, rule).select(*KEY, "file_seq", "file_name", "clock", *rollups.action_flags())
     updates = flagged.groupBy(*KEY).applyInPandasWithState(
-        _counter_fn(rule, emit_each_batch), COUNTER_ROWS, COUNTER_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        _counter_fn(rule, emit_each_batch), COUNTER_ROWS, COUNTER_STATE, "update", rule.timeout_conf
     )
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: target.publish(batch, batch_id)
@@ -167,7 +184,7 @@ def start_idle_counters(
     return target
 
 
-def _sketch_fn(rule: IdleRule):
+def _sketch_fn(rule: IdleRule, emit_each_batch: bool):
     names = SKETCH_ROWS.fieldNames()
 
     def update(key, batches, state: GroupState):
@@ -175,14 +192,14 @@ def _sketch_fn(rule: IdleRule):
         if state.hasTimedOut:
             last = state.get[1]
             state.remove()
-            yield pd.DataFrame([[product, hour, 0, last, True]], columns=names)
+            yield pd.DataFrame([[None, product, hour, 0, last, True]], columns=names)
             return
         pdf = pd.concat(list(batches), ignore_index=True)
         registers, last = hll.empty_registers(), None
         if state.exists:
             stored, last = state.get
             registers = np.frombuffer(stored, dtype=np.uint8).copy()
-        changed = False
+        out = []
         for seq, group in pdf.groupby("file_seq", sort=True):
             seq = int(seq)
             if last is not None and seq <= last:
@@ -190,13 +207,17 @@ def _sketch_fn(rule: IdleRule):
             if last is not None and seq - last >= rule.restart_gap:
                 registers = hll.empty_registers()
             hll.add_hashes(registers, group["visitor_hash"].to_numpy())
-            last, changed = seq, True
+            last = seq
+            if emit_each_batch:
+                out.append([group["file_name"].iloc[0], product, hour, hll.estimate(registers), seq, False])
         if last is None:
             return
         state.update((registers.tobytes(), last))
         _set_timeout(state, rule, last)
-        if changed:
-            yield pd.DataFrame([[product, hour, hll.estimate(registers), last, False]], columns=names)
+        if out:
+            yield pd.DataFrame(out, columns=names)
+        elif not emit_each_batch and len(pdf):
+            yield pd.DataFrame([[None, product, hour, hll.estimate(registers), last, False]], columns=names)
 
     return update
 
@@ -207,23 +228,27 @@ def start_expiring_sketches(
     out: str,
     checkpoint: str,
     *,
-    idle_timeout_s: float = 7200,
+    idle_timeout_s: float | None = 7200,
     tick_s: float = DEFAULT_TICK_S,
+    emit_each_batch: bool = False,
     **run,
 ) -> Published:
     """Visitor sketches (2^12 registers) per (product, hour), dropped after an idle time.
 
     Visitors are hashed on the JVM (64-bit xxHash); Python only folds the
-    hashes of a key's new events into its registers.
+    hashes of a key's new events into its registers. Publishes each changed
+    key's estimate since its latest start (one row per file with events
+    when ``emit_each_batch``), and a ``deleted`` row when idle state is
+    removed. ``idle_timeout_s=None`` keeps sketches forever.
     """
     ship_package(spark)
     rule = IdleRule(idle_timeout_s, tick_s)
     target = Published(spark, out, SKETCH_ROWS).prepare()
     hashed = _clocked(ingest, rule).select(
-        *KEY, "file_seq", "clock", F.xxhash64("visitor").alias("visitor_hash")
+        *KEY, "file_seq", "file_name", "clock", F.xxhash64("visitor").alias("visitor_hash")
     )
     updates = hashed.groupBy(*KEY).applyInPandasWithState(
-        _sketch_fn(rule), SKETCH_ROWS, SKETCH_STATE, "update", GroupStateTimeout.EventTimeTimeout
+        _sketch_fn(rule, emit_each_batch), SKETCH_ROWS, SKETCH_STATE, "update", rule.timeout_conf
     )
     writer = updates.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: target.publish(batch, batch_id)
