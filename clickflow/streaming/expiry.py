@@ -13,8 +13,10 @@ it from zero. The rule is applied exactly, per key, inside
 
 Physical removal of idle state uses an event-time timeout on the batch
 clock: the watermark never passes a batch that has not been read, so a
-key's state is removed only once it has logically expired. Rows of a batch
-at or before the key's last applied batch are a replay and are skipped.
+key's state is removed only once it has logically expired. Removal emits
+nothing: readers apply the alive rule (:func:`alive_after`) to the latest
+row of each key. Rows of a batch at or before the key's last applied batch
+are a replay and are skipped.
 """
 
 from dataclasses import dataclass
@@ -112,42 +114,56 @@ def _set_timeout(state: GroupState, rule: IdleRule, last_batch: int) -> None:
         state.setTimeoutTimestamp(max(rule.timeout_ms(last_batch), state.getCurrentWatermarkMs() + 1))
 
 
+def _frames(batches) -> pd.DataFrame:
+    frames = list(batches)
+    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+
+
+def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
+    """A small output frame from row tuples."""
+    return pd.DataFrame.from_records(rows, columns=names)
+
+
+def _per_batch(seq: np.ndarray):
+    """Order of rows by batch, the distinct batches and where each starts in that order."""
+    order = np.argsort(seq, kind="stable")
+    batches, starts = np.unique(seq[order], return_index=True)
+    return order, batches, starts
+
+
 def _counter_fn(rule: IdleRule, emit_each_batch: bool):
     names = COUNTER_ROWS.fieldNames()
 
     def update(key, batches, state: GroupState):
         product, hour = key
         if state.hasTimedOut:
-            last = state.get[3]
             state.remove()
-            yield pd.DataFrame([[None, product, hour, 0, 0, 0, last, True]], columns=names)
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        per_batch = (
-            pdf.groupby("file_seq")
-            .agg(file_name=("file_name", "first"), p=("is_purchase", "sum"),
-                 a=("is_add_to_cart", "sum"), v=("is_page_view", "sum"))
-            .sort_index()
-        )
+        pdf = _frames(batches)
+        order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
+        sums = [
+            np.add.reduceat(pdf[c].to_numpy()[order], starts)
+            for c in ("is_purchase", "is_add_to_cart", "is_page_view")
+        ]
+        files = pdf["file_name"].to_numpy()[order][starts]
         p = a = v = 0
         last = None
         if state.exists:
             p, a, v, last = state.get
         out = []
-        for seq, row in per_batch.iterrows():
-            seq = int(seq)
+        for i, seq in enumerate(seqs.tolist()):
             if last is not None and seq <= last:
                 continue
             if last is not None and seq - last >= rule.restart_gap:
                 p = a = v = 0
-            p, a, v, last = p + int(row.p), a + int(row.a), v + int(row.v), seq
-            out.append([row.file_name, product, hour, p, a, v, seq, False])
+            p, a, v, last = p + int(sums[0][i]), a + int(sums[1][i]), v + int(sums[2][i]), seq
+            out.append((files[i], product, hour, p, a, v, seq, False))
         if last is None:
             return
         state.update((p, a, v, last))
         _set_timeout(state, rule, last)
         if out:
-            yield pd.DataFrame(out if emit_each_batch else out[-1:], columns=names)
+            yield _frame(out if emit_each_batch else out[-1:], names)
 
     return update
 
@@ -167,7 +183,7 @@ def start_idle_counters(
 
     Publishes, per micro-batch, each changed key's counts since its latest
     start (one row per file with events when ``emit_each_batch``, else one
-    per key), and a ``deleted`` row when idle state is removed.
+    per key).
     ``idle_timeout_s=None`` keeps keys forever.
     """
     ship_package(spark)
@@ -190,34 +206,35 @@ def _sketch_fn(rule: IdleRule, emit_each_batch: bool):
     def update(key, batches, state: GroupState):
         product, hour = key
         if state.hasTimedOut:
-            last = state.get[1]
             state.remove()
-            yield pd.DataFrame([[None, product, hour, 0, last, True]], columns=names)
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = _frames(batches)
+        order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
+        hashes = pdf["visitor_hash"].to_numpy()[order]
+        files = pdf["file_name"].to_numpy()[order][starts]
+        ends = list(starts[1:]) + [len(order)]
         registers, last = hll.empty_registers(), None
         if state.exists:
             stored, last = state.get
             registers = np.frombuffer(stored, dtype=np.uint8).copy()
         out = []
-        for seq, group in pdf.groupby("file_seq", sort=True):
-            seq = int(seq)
+        for i, seq in enumerate(seqs.tolist()):
             if last is not None and seq <= last:
                 continue
             if last is not None and seq - last >= rule.restart_gap:
                 registers = hll.empty_registers()
-            hll.add_hashes(registers, group["visitor_hash"].to_numpy())
+            hll.add_hashes(registers, hashes[starts[i]:ends[i]])
             last = seq
             if emit_each_batch:
-                out.append([group["file_name"].iloc[0], product, hour, hll.estimate(registers), seq, False])
+                out.append((files[i], product, hour, hll.estimate(registers), seq, False))
         if last is None:
             return
         state.update((registers.tobytes(), last))
         _set_timeout(state, rule, last)
+        if not emit_each_batch and seqs.size:
+            out = [(None, product, hour, hll.estimate(registers), last, False)]
         if out:
-            yield pd.DataFrame(out, columns=names)
-        elif not emit_each_batch and len(pdf):
-            yield pd.DataFrame([[None, product, hour, hll.estimate(registers), last, False]], columns=names)
+            yield _frame(out, names)
 
     return update
 
@@ -238,8 +255,8 @@ def start_expiring_sketches(
     Visitors are hashed on the JVM (64-bit xxHash); Python only folds the
     hashes of a key's new events into its registers. Publishes each changed
     key's estimate since its latest start (one row per file with events
-    when ``emit_each_batch``), and a ``deleted`` row when idle state is
-    removed. ``idle_timeout_s=None`` keeps sketches forever.
+    when ``emit_each_batch``). ``idle_timeout_s=None`` keeps sketches
+    forever.
     """
     ship_package(spark)
     rule = IdleRule(idle_timeout_s, tick_s)
@@ -261,3 +278,4 @@ def alive_after(published: Published, final_batch: int, rule: IdleRule) -> DataF
     """Keys alive after batch ``final_batch``: latest row per key, not deleted, not idle too long."""
     latest = tables.latest_per_key(published.batches(), KEY)
     return latest.where(~F.col("deleted") & (F.lit(final_batch) - F.col("last_batch") <= rule.alive_batches))
+
