@@ -8,8 +8,9 @@ product; nothing is trimmed or case-folded. ``legacy_field_order=True``
 reproduces old readers that bound field 4 as the page and field 5 as the
 visitor.
 
-Parsing is a single projection of built-in expressions followed by a
-filter: no shuffle, and it fuses into the scan's code-generated stage.
+Parsing is a filter (one anchored regular expression and a bigint check on
+the raw line) followed by one split: built-in expressions only, no
+shuffle, fused into the scan's code-generated stage.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.parsing import (
     REASON_BAD_TIMESTAMP,
-    is_epoch_millis,
-    log_fields,
+    TAB,
+    is_log_line,
     reject_reason,
 )
 from clickflow.functions.time import hour_bucket
@@ -77,6 +78,11 @@ def empty_props() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
+def split_line(value: Column) -> Column:
+    """The tab-separated fields of a line; for a kept line, elements 0-6 are its fields."""
+    return F.split(value, TAB, -1)
+
+
 def classify_lines(lines: DataFrame, *, value_col: str = "value", strict: bool = False) -> DataFrame:
     """``lines`` plus ``_fields`` (the split line) and ``reason`` (null when kept).
 
@@ -84,8 +90,8 @@ def classify_lines(lines: DataFrame, *, value_col: str = "value", strict: bool =
     timestamp is not epoch milliseconds fails the job instead of being
     rejected.
     """
-    fields = log_fields(F.col(value_col))
-    reason = reject_reason(F.col(value_col), fields)
+    fields = split_line(F.col(value_col))
+    reason = reject_reason(F.col(value_col))
     if strict:
         reason = F.when(
             reason == REASON_BAD_TIMESTAMP,
@@ -115,10 +121,7 @@ def parse_activity(
         kept = classified.where(F.col("reason").isNull())
         fields = F.col("_fields")
     else:
-        fields = log_fields(F.col(value_col))
-        kept = lines.withColumn("_fields", fields).where(
-            (F.size("_fields") == 7) & is_epoch_millis(F.get(F.col("_fields"), 0))
-        )
+        kept = lines.where(is_log_line(F.col(value_col))).withColumn("_fields", split_line(F.col(value_col)))
         fields = F.col("_fields")
     cols = [F.col(c) for c in keep] + event_columns(fields, legacy_field_order=legacy_field_order)
     if with_props:
@@ -137,5 +140,7 @@ def rejected_lines(
     ``reason`` is ``field_count`` or ``bad_timestamp``. Together with
     :func:`parse_activity`'s rows every input line appears exactly once.
     """
-    classified = classify_lines(lines, value_col=value_col)
-    return classified.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return (
+        lines.where(~is_log_line(F.col(value_col)))
+        .select(*keep, reject_reason(F.col(value_col)).alias("reason"))
+    )

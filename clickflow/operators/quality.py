@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.parsing import REASON_BAD_TIMESTAMP, REASON_FIELD_COUNT
-from clickflow.operators.parse import classify_lines
+from clickflow.functions.parsing import REASON_BAD_TIMESTAMP, REASON_FIELD_COUNT, first_field, reject_reason
 
 # Lines per block when tracking the running maximum timestamp of a file.
 # Blocks bound the rows one window partition holds, so one huge file does
@@ -47,13 +46,15 @@ def log_file_quality_counts(lines: DataFrame, *, block_lines: int = DEFAULT_BLOC
     ``lines`` has ``file_name``, ``file_time``, ``line_no`` and ``value``.
     Law: line_count = kept_count + field_count_rejects + timestamp_rejects.
     """
-    classified = classify_lines(lines.select("file_name", "file_time", "line_no", "value"))
+    classified = lines.select(
+        "file_name", "file_time", "line_no", "value", reject_reason(F.col("value")).alias("reason")
+    )
     with_ts = classified.select(
         "file_name",
         "file_time",
         "line_no",
         "reason",
-        F.when(F.col("reason").isNull(), F.get(F.col("_fields"), 0).try_cast("bigint")).alias("ts_ms"),
+        F.when(F.col("reason").isNull(), first_field(F.col("value")).try_cast("bigint")).alias("ts_ms"),
     )
     flagged = with_out_of_order(with_ts, block_lines=block_lines)
     return flagged.groupBy("file_name").agg(
