@@ -16,7 +16,7 @@ from clickflow.functions.exposure import register_exposure_function
 from clickflow.functions.time import utc_date
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
-from clickflow.operators.exposure import least_exposed
+from clickflow.operators.exposure import least_exposed, with_exposure
 from clickflow.plans.hourly import ACTIVITY_BY_PRODUCT_SQL, LINES
 from clickflow.session import new_work_path
 from clickflow.sinks import rollup_store
@@ -72,6 +72,12 @@ FROM ({ACTIVITY_SHIFTED_DAY_SQL})
 ORDER BY negative_exposure, product, shifted_date LIMIT 5
 """
 
+# DuckDB reference for the daily rollup with the exposure ratio of every group.
+EXPOSURE_SHIFTED_DAY_SQL = f"""
+SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS negative_exposure
+FROM ({ACTIVITY_SHIFTED_DAY_SQL})
+"""
+
 # DuckDB reference for the stored rollup read back for 2026-04-05 .. 2026-04-11.
 STORED_READBACK_SQL = f"""
 SELECT * FROM ({ACTIVITY_SHIFTED_DAY_SQL})
@@ -120,6 +126,11 @@ def visitors_by_product_shifted_day(spark: SparkSession, tables_dir: str) -> Dat
     return rollups.visitors_by_product(daily_events(_lines(spark, tables_dir)), rollups.DAILY_KEY)
 
 
+def exposure_by_product_shifted_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts per product and shifted day with ``negative_exposure`` for every group."""
+    return with_exposure(daily_rollup(_lines(spark, tables_dir)))
+
+
 def register_activity_views(spark: SparkSession, lines: DataFrame) -> str:
     """Register views ``activity`` (events) and ``activityProduct`` (daily rollup) and the ratio.
 
