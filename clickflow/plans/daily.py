@@ -268,11 +268,14 @@ class HourlyRollupStore:
         if n_files == 0:
             return 0
         batch = rollups.activity_by_product(prs.parse_activity(new_lines, with_props=False))
-        batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour")))
-        touched = batch.select("event_date").distinct()
+        batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour"))).checkpoint()
+        # The touched days are few (one per calendar day of the new files), so
+        # they are collected and used as a partition filter: only those days'
+        # folders of the stored table are read.
+        days = [r.event_date for r in batch.select("event_date").distinct().collect()]
         try:
             stored = rollup_store.read_stored(self.spark, self.rollup_path, HOURLY_STORED)
-            stored = stored.join(touched, "event_date", "left_semi")
+            stored = stored.where(F.col("event_date").isin(days))
             both = stored.select(*batch.columns).unionByName(batch)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
