@@ -81,11 +81,20 @@ class IngestTables:
 def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str, **run) -> IngestTables:
     """Parse each micro-batch of ``lines`` into ``<root>/events`` and ``<root>/quarantine``."""
     out = IngestTables(spark, root.rstrip("/")).prepare()
+    # Next file number after the last finished batch. Kept in memory while
+    # batches follow one another; after a restart or a replay it is read
+    # back from the file records of the earlier batches.
+    progress = {"batch": None, "next_seq": 0}
+
+    def first_seq_of(batch_id: int) -> int:
+        if progress["batch"] is not None and progress["batch"] == batch_id - 1:
+            return progress["next_seq"]
+        before = out.files().where(F.col(tables.BATCH_COL) < batch_id).agg(F.max("file_seq")).first()[0]
+        return 0 if before is None else before + 1
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        before = out.files().where(F.col(tables.BATCH_COL) < batch_id).agg(F.max("file_seq")).first()[0]
-        first_seq = 0 if before is None else before + 1
+        first_seq = first_seq_of(batch_id)
         # One row per file of this batch: bounded by the files per trigger.
         files = batch.groupBy("file_name").agg(
             F.max("file_time").alias("file_time"), F.count(F.lit(1)).alias("line_count")
@@ -98,6 +107,7 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: s
         tables.write_batch(events.select(*EVENTS.fieldNames()), out.events_path, batch_id)
         tables.write_batch(prs.rejected_lines(batch), out.quarantine_path, batch_id)
         tables.write_batch(files, out.files_path, batch_id)
+        progress["batch"], progress["next_seq"] = batch_id, first_seq + files.count()
         files.unpersist()
         batch.unpersist()
 
