@@ -122,10 +122,9 @@ def start_batch_counts(
         if preview is not None:
             rank = F.row_number().over(Window.partitionBy("file_name").orderBy("product", "timestamp_hour"))
             first = counts.withColumn("_rank", rank).where(F.col("_rank") <= preview_rows).persist()
-            for (name,) in first.select("file_name").distinct().orderBy("file_name").collect():
-                print(f"-------- batch {batch_id}, file {name} --------")
-                first.where(F.col("file_name") == name).orderBy("_rank").drop("_rank").show(
-                    preview_rows, truncate=False)
+            # At most preview_rows rows per file of this micro-batch reach the driver.
+            shown = first.orderBy("file_name", "_rank").drop("_rank").collect()
+            print_previews(batch_id, shown)
             preview.publish(first.drop("_rank"), batch_id)
             first.unpersist()
         counts.unpersist()
@@ -134,6 +133,18 @@ def start_batch_counts(
     return target
 
 
+def print_previews(batch_id: int, rows: list) -> None:
+    """Print preview rows grouped by file, one table per file."""
+    current = None
+    for row in rows:
+        if row.file_name != current:
+            current = row.file_name
+            print(f"-------- batch {batch_id}, file {current} --------")
+            print("product | timestamp_hour | purchase_count | add_to_cart_count | page_view_count")
+        print(f"{row.product} | {row.timestamp_hour} | {row.purchase_count} | "
+              f"{row.add_to_cart_count} | {row.page_view_count}")
+
+
 def _running(events: DataFrame, *extra) -> DataFrame:
     return events.groupBy(*KEY).agg(*rollups.count_aggregates(), *extra)
 
