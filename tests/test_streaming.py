@@ -155,3 +155,16 @@ def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     tables.write_batch(df, path, 1)
     tables.write_batch(df, path, 1)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_one_file_per_trigger_jobs_match_per_file_ticks(spark, landed, tmp_path):
+    lines = stream_log_lines(spark, landed, max_files_per_trigger=1)
+    exposure = counters.start_running_exposure(spark, lines, str(tmp_path / "e"), str(tmp_path / "e-ck"))
+    got = sorted((r.file_name, r.purchase_count, r.add_to_cart_count, r.page_view_count, r.negative_exposure)
+                 for r in exposure.batches().collect())
+    assert got == [("f000.log", 0, 0, 3, 0), ("f001.log", 2, 1, 5, 2), ("f010.log", 2, 1, 6, 3),
+                   ("f020.log", 3, 1, 6, 2)]
+    lines = stream_log_lines(spark, landed, max_files_per_trigger=1)
+    visitors = counters.start_unique_visitors(spark, lines, str(tmp_path / "v"), str(tmp_path / "v-ck"))
+    assert sorted((r.file_name, r.approx_visitors) for r in visitors.batches().collect()) == [
+        ("f000.log", 3), ("f001.log", 5), ("f010.log", 5), ("f020.log", 5)]
