@@ -90,9 +90,47 @@ class Published:
         row = tables.read_batches(self.spark, self.manifest_path, MANIFEST).agg(F.max(tables.BATCH_COL)).first()
         return row[0]
 
+    @property
+    def snapshots_path(self) -> str:
+        return self.path.rstrip("/") + "-snapshots"
+
+    def _latest_snapshot(self) -> int | None:
+        try:
+            snaps = self.spark.read.parquet(self.snapshots_path)
+        except Exception as err:  # no snapshot yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        return snaps.agg(F.max("upto")).first()[0]
+
+    def compact(self, key: tuple[str, ...] = KEY, upto: int | None = None) -> int | None:
+        """Fold every batch up to ``upto`` (default: the last finished) into a snapshot.
+
+        The snapshot holds each key's latest row with its batch number, in
+        ``<path>-snapshots/upto=<n>``. Live views then read the newest
+        snapshot and only the partitions of later batches, so their cost
+        stops growing with the stream's age. Published partitions are kept.
+        """
+        upto = self.last_batch() if upto is None else upto
+        if upto is None:
+            return None
+        rows = self._live_rows(key).where(F.col(tables.BATCH_COL) <= upto)
+        snapshot = tables.latest_per_key(rows, key, keep_order_col=True)
+        snapshot.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
+        return upto
+
+    def _live_rows(self, key: tuple[str, ...]) -> DataFrame:
+        rows = self.batches()
+        upto = self._latest_snapshot()
+        if upto is None:
+            return rows
+        full = T.StructType(list(self.schema.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
+        snapshot = self.spark.read.schema(full).parquet(f"{self.snapshots_path}/upto={upto}")
+        return snapshot.unionByName(rows.where(F.col(tables.BATCH_COL) > upto))
+
     def latest_per_key(self, key: tuple[str, ...] = KEY) -> DataFrame:
         """The live view: each key's row from its latest batch."""
-        return tables.latest_per_key(self.batches(), key).drop(tables.BATCH_COL)
+        return tables.latest_per_key(self._live_rows(key), key).drop(tables.BATCH_COL)
 
 
 def start_batch_counts(

@@ -37,12 +37,15 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], full).write.mode("append").partitionBy(BATCH_COL).parquet(path)
 
 
-def latest_per_key(published: DataFrame, key: tuple[str, ...], order_col: str = BATCH_COL) -> DataFrame:
+def latest_per_key(
+    published: DataFrame, key: tuple[str, ...], order_col: str = BATCH_COL, keep_order_col: bool = True
+) -> DataFrame:
     """For each key, its row from the latest batch that published it.
 
     ``max_by`` is aggregated partially before the shuffle, so a hot key costs
-    one row per task.
+    one row per task. The ordering column is kept in the result.
     """
     values = [c for c in published.columns if c not in key]
     picked = published.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(order_col)).alias("_latest"))
-    return picked.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    out = picked.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+    return out if keep_order_col else out.drop(order_col)

@@ -168,3 +168,17 @@ def test_one_file_per_trigger_jobs_match_per_file_ticks(spark, landed, tmp_path)
     visitors = counters.start_unique_visitors(spark, lines, str(tmp_path / "v"), str(tmp_path / "v-ck"))
     assert sorted((r.file_name, r.approx_visitors) for r in visitors.batches().collect()) == [
         ("f000.log", 3), ("f001.log", 5), ("f010.log", 5), ("f020.log", 5)]
+
+
+def test_compaction_keeps_the_live_view(spark, tmp_path):
+    folder = str(tmp_path / "landing")
+    out, ck = str(tmp_path / "running"), str(tmp_path / "ck")
+    land(folder, range(0, 12))
+    target = counters.start_running_activity(spark, stream_log_lines(spark, folder, max_files_per_trigger=4), out, ck)
+    before = rows_of(target.latest_per_key())
+    assert target.compact() == 2
+    assert rows_of(target.latest_per_key()) == before
+    land(folder, range(12, TICKS))
+    target = counters.start_running_activity(spark, stream_log_lines(spark, folder, max_files_per_trigger=4), out, ck)
+    (row,) = target.latest_per_key().collect()
+    assert (row.purchase_count, row.add_to_cart_count, row.page_view_count) == (3, 1, 6)
