@@ -35,3 +35,25 @@ def start_stream(
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout_s} s")
     return query
+
+
+def stop_cleanly(query: StreamingQuery, timeout_s: float = 600) -> None:
+    """Stop a running query after a finished micro-batch.
+
+    Waits until the query has processed what is available (its last batch
+    committed to the checkpoint), then stops it; a restart on the same
+    checkpoint resumes with the next batch.
+    """
+    import threading
+
+    done = threading.Event()
+
+    def drain():
+        try:
+            query.processAllAvailable()
+        finally:
+            done.set()
+
+    threading.Thread(target=drain, daemon=True).start()
+    done.wait(timeout_s)
+    query.stop()

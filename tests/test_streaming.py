@@ -182,3 +182,39 @@ def test_compaction_keeps_the_live_view(spark, tmp_path):
     target = counters.start_running_activity(spark, stream_log_lines(spark, folder, max_files_per_trigger=4), out, ck)
     (row,) = target.latest_per_key().collect()
     assert (row.purchase_count, row.add_to_cart_count, row.page_view_count) == (3, 1, 6)
+
+
+def test_processing_time_stream_stops_cleanly_and_resumes(spark, tmp_path):
+    from clickflow.streaming.runner import stop_cleanly
+    folder = str(tmp_path / "landing")
+    out, ck = str(tmp_path / "running"), str(tmp_path / "ck")
+    land(folder, range(0, 5))
+    counters.start_running_activity(spark, stream_log_lines(spark, folder, max_files_per_trigger=2), out, ck,
+                                    processing_time="1 second")
+    query = [q for q in spark.streams.active][0]
+    stop_cleanly(query, 120)
+    land(folder, range(5, TICKS))
+    target = counters.start_running_activity(spark, stream_log_lines(spark, folder), out, ck)
+    (row,) = target.latest_per_key().collect()
+    assert (row.purchase_count, row.add_to_cart_count, row.page_view_count) == (3, 1, 6)
+
+
+def test_topic_stream_counts_once_per_record_and_quarantines(spark, tmp_path):
+    from clickflow.streaming.source import stream_topic_records
+    from clickflow.streaming.topic import start_topic_activity
+    export = str(tmp_path / "export")
+    good = [(_line(a) + "\n").encode() for a in ["purchase", "page_view", "page_view"]]
+    # Made-up records: offset 1 exported twice, a value resent at offset 3, one bad UTF-8 value.
+    rows = [("web-activity", 0, 0, good[0]), ("web-activity", 0, 1, good[1]), ("web-activity", 0, 1, good[1]),
+            ("web-activity", 0, 3, good[1]), ("web-activity", 0, 4, b"\xff\xfe\n")]
+    df = spark.createDataFrame(
+        [(t, p, o, datetime(2024, 1, 1), 0, None, bytearray(v)) for t, p, o, v in rows],
+        "topic string, partition int, offset long, timestamp timestamp_ntz, timestamp_type int, key binary, "
+        "value binary")
+    df.coalesce(1).write.parquet(export)
+    target = start_topic_activity(spark, stream_topic_records(spark, export), str(tmp_path / "o"),
+                                  str(tmp_path / "o-ck"), quarantine=str(tmp_path / "q"))
+    (row,) = target.latest_per_key().collect()
+    assert (row.purchase_count, row.page_view_count) == (1, 2)
+    bad = spark.read.parquet(str(tmp_path / "q")).collect()
+    assert [(r.offset, r.reason) for r in bad] == [(4, "bad_utf8")]
