@@ -21,9 +21,18 @@ def hour_bucket(ts_ms: Column) -> Column:
     return ts_ms - ts_ms % F.lit(HOUR_MS)
 
 
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of Spark dates.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
 def utc_date(ts_ms: Column) -> Column:
-    """The UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(DAY_MS)).cast("int"))
+    """The UTC calendar date of epoch milliseconds; null outside years 1-9999.
+
+    Any bigint is a valid timestamp, so out-of-range days give null rather
+    than failing the job.
+    """
+    days = F.floor(ts_ms / F.lit(DAY_MS))
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 
 def shifted_date(timestamp_hour: Column) -> Column:

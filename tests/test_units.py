@@ -196,3 +196,11 @@ def test_synthetic_clickstream_is_deterministic_and_shaped(spark):
     assert internal == 0 and a.where("referrer <> 'Internal' AND prev_page <> ''").count() == 0
     ordered = a.groupBy("file_no").agg(F.min("ts_ms"), F.max("ts_ms"))
     assert ordered.count() == 600
+
+
+def test_extreme_timestamps_do_not_fail_day_keys(spark):
+    # Made-up lines with timestamps at the ends of the bigint range.
+    df = lines_df(spark, ["9223372036854775807\ta\tpurchase\tc\td\te\tf", "-9223372036854775808\ta\tb\tc\td\te\tf"])
+    rows = rollups.with_shifted_date(parse.parse_activity(df)).select("ts_ms", "shifted_date").collect()
+    assert sorted(r.ts_ms for r in rows) == [-9223372036854775808, 9223372036854775807]
+    assert all(r.shifted_date is None for r in rows)
