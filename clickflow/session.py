@@ -57,18 +57,21 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
-    """Make a Python package importable by executors' Python workers.
+    """Make a Python package importable by local-mode Python workers.
 
     Jobs that run Python on executors (grouped-state functions) call this
-    with no argument to ship ``clickflow`` itself; clusters that install the
-    package on every node can skip it. Zips the package once per Spark
-    context and adds it with ``addPyFile``.
+    with no argument to ship ``clickflow`` itself. In local mode the package
+    is zipped once per Spark context and added with ``addPyFile``. On a
+    cluster nothing is done: submit the package with ``--py-files`` or
+    install it on every node.
     """
     import os
     import zipfile
 
     package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
     sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
     shipped = getattr(sc, "_clickflow_shipped", set())
     if package_dir in shipped:
         return
