@@ -29,7 +29,7 @@ EVENT_COLUMNS = (
 )
 
 # DuckDB view of the parsed events of ``weblog_lines``, used as the shared
-# first step of the reference SQL that tests compare the jobs against.
+# first step of the SQL that tests compare the jobs against.
 PARSED_EVENTS_SQL = r"""
 SELECT line_id, file_name, line_no, file_time,
        CAST(f[1] AS BIGINT) AS ts_ms,
@@ -44,7 +44,7 @@ WHERE len(f) = 7 AND regexp_full_match(f[1], '[+-]?[0-9]+')
   AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
 """
 
-# DuckDB reference for the rejected lines of ``weblog_lines``.
+# DuckDB SQL of the rejected lines of ``weblog_lines``.
 REJECTED_LINES_SQL = r"""
 SELECT line_id, file_name, line_no, value,
        CASE WHEN len(f) <> 7 THEN 'field_count' ELSE 'bad_timestamp' END AS reason

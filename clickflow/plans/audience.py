@@ -12,19 +12,19 @@ from clickflow.sources.logs import table_path
 # DuckDB split of an audience line into fields, trailing empty fields removed.
 _FIELDS = "string_split(regexp_replace(value, chr(9) || '+$', ''), chr(9))"
 
-# DuckDB reference for the parsed audience rows of every day folder.
+# DuckDB SQL of the parsed audience rows of every day folder.
 POI_AUDIENCE_SQL = f"""
 SELECT year, month, day, f[2] AS poi_id, f[1] AS nb
 FROM (SELECT *, {_FIELDS} AS f FROM poi_audience_lines) WHERE len(f) >= 2
 """
 
-# DuckDB reference for per-day raw and parsed line counts.
+# DuckDB SQL of per-day raw and parsed line counts.
 AUDIENCE_LINE_COUNTS_SQL = f"""
 SELECT year, month, day, count(*) AS raw_lines, count(*) FILTER (WHERE len({_FIELDS}) >= 2) AS parsed_rows
 FROM poi_audience_lines GROUP BY year, month, day
 """
 
-# DuckDB reference for the dated audience lines that parse.
+# DuckDB SQL of the dated audience lines that parse.
 POI_DATED_SQL = f"""
 SELECT f[2] AS poi_id, d AS audience_date, CAST(year(d) AS INTEGER) AS audience_year,
        CAST(month(d) AS INTEGER) AS audience_month, CAST(day(d) AS INTEGER) AS audience_day
@@ -36,7 +36,7 @@ FROM (
 WHERE d IS NOT NULL
 """
 
-# DuckDB reference for one day's parsed rows (2026-03-10).
+# DuckDB SQL of one day's parsed rows (2026-03-10).
 POI_AUDIENCE_DAY_SQL = f"""
 SELECT f[2] AS poi_id, f[1] AS nb
 FROM (SELECT *, {_FIELDS} AS f FROM poi_audience_lines WHERE year = 2026 AND month = 3 AND day = 10)

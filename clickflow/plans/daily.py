@@ -49,7 +49,7 @@ SELECT *, CAST(make_timestamp(timestamp_hour * 1000) AS DATE) + INTERVAL 1 MONTH
 FROM ({prs.PARSED_EVENTS_SQL})
 """
 
-# DuckDB reference for the action counts per product and shifted day.
+# DuckDB SQL of the action counts per product and shifted day.
 ACTIVITY_SHIFTED_DAY_SQL = f"""
 SELECT product, CAST(shifted_ts AS DATE) AS shifted_date,
        count(*) FILTER (WHERE action = 'purchase') AS purchase_count,
@@ -58,13 +58,13 @@ SELECT product, CAST(shifted_ts AS DATE) AS shifted_date,
 FROM ({SHIFTED_EVENTS_SQL}) GROUP BY ALL
 """
 
-# DuckDB reference for exact unique visitors per product and shifted day.
+# DuckDB SQL of exact unique visitors per product and shifted day.
 VISITORS_SHIFTED_DAY_SQL = f"""
 SELECT product, CAST(shifted_ts AS DATE) AS shifted_date, count(DISTINCT visitor) AS unique_visitors
 FROM ({SHIFTED_EVENTS_SQL}) GROUP BY ALL
 """
 
-# DuckDB reference for the five least exposed (product, shifted day) groups.
+# DuckDB SQL of the five least exposed (product, shifted day) groups.
 DAILY_EXPOSURE_SQL = f"""
 SELECT product, shifted_date,
        CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS negative_exposure
@@ -72,13 +72,13 @@ FROM ({ACTIVITY_SHIFTED_DAY_SQL})
 ORDER BY negative_exposure, product, shifted_date LIMIT 5
 """
 
-# DuckDB reference for the daily rollup with the exposure ratio of every group.
+# DuckDB SQL of the daily rollup with the exposure ratio of every group.
 EXPOSURE_SHIFTED_DAY_SQL = f"""
 SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END AS negative_exposure
 FROM ({ACTIVITY_SHIFTED_DAY_SQL})
 """
 
-# DuckDB reference for the stored rollup read back for 2026-04-05 .. 2026-04-11.
+# DuckDB SQL of the stored rollup read back for 2026-04-05 .. 2026-04-11.
 STORED_READBACK_SQL = f"""
 SELECT * FROM ({ACTIVITY_SHIFTED_DAY_SQL})
 WHERE shifted_date BETWEEN DATE '2026-04-05' AND DATE '2026-04-11'
@@ -308,5 +308,5 @@ def rollup_late_data_merge(
     return store.read()
 
 
-# DuckDB reference of the merged hourly rollup: the rollup of all lines.
+# DuckDB SQL of the merged hourly rollup: the rollup of all lines.
 LATE_MERGE_SQL = ACTIVITY_BY_PRODUCT_SQL

@@ -1,28 +1,18 @@
-"""Jobs over the value lists and the document text."""
+"""Jobs over the dimension value lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators import text
 from clickflow.sources.lists import read_value_list
 from clickflow.sources.logs import table_path
 
-# DuckDB reference for the two value lists, each line one value.
+# DuckDB SQL of the two value lists, each line one value.
 DIMENSION_LISTS_SQL = """
 SELECT 'product' AS list_name, value FROM product_list
 UNION ALL
 SELECT 'referrer' AS list_name, value FROM referrer_list
 """
 
-# DuckDB reference for token counts; the separators are spelt out because
-# regex engines disagree on what a whitespace class holds.
-WORD_COUNT_SQL = r"""
-SELECT word, count(*) AS count
-FROM (SELECT unnest(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+')) AS word FROM documents)
-WHERE word <> ''
-GROUP BY word
-"""
-
 
 def dimension_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product and referrer lists, one row per line, tagged with the list name."""
@@ -31,8 +21,3 @@ def dimension_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.select(F.lit("product").alias("list_name"), "value").unionByName(
         referrers.select(F.lit("referrer").alias("list_name"), "value")
     )
-
-
-def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of every whitespace-separated token over all document text."""
-    return text.word_count(spark.read.parquet(table_path(tables_dir, "documents")).select("text"))

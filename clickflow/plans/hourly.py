@@ -19,14 +19,14 @@ from clickflow.sources.logs import read_log_table, table_path
 
 LINES = "weblog_lines"
 
-# DuckDB reference for the parsed events (the map column is always empty).
+# DuckDB SQL of the parsed events (the map column is always empty).
 PARSED_ACTIVITY_SQL = f"""
 SELECT line_id, ts_ms, timestamp_hour, referrer, action, prev_page, visitor, page, product,
        MAP {{}}::MAP(VARCHAR, VARCHAR) AS input_props
 FROM ({prs.PARSED_EVENTS_SQL})
 """
 
-# DuckDB reference for the hourly action counts.
+# DuckDB SQL of the hourly action counts.
 ACTIVITY_BY_PRODUCT_SQL = f"""
 WITH events AS ({prs.PARSED_EVENTS_SQL})
 SELECT product, timestamp_hour,
@@ -36,27 +36,27 @@ SELECT product, timestamp_hour,
 FROM events GROUP BY product, timestamp_hour
 """
 
-# DuckDB reference for exact unique visitors per product and hour.
+# DuckDB SQL of exact unique visitors per product and hour.
 VISITORS_BY_PRODUCT_SQL = f"""
 WITH events AS ({prs.PARSED_EVENTS_SQL})
 SELECT product, timestamp_hour, count(DISTINCT visitor) AS unique_visitors
 FROM events GROUP BY product, timestamp_hour
 """
 
-# DuckDB reference for the legacy reading: distinct pages (field 5) per group.
+# DuckDB SQL of the legacy reading: distinct pages (field 5) per group.
 VISITORS_LEGACY_ORDER_SQL = f"""
 WITH events AS ({prs.PARSED_EVENTS_SQL})
 SELECT product, timestamp_hour, count(DISTINCT page) AS unique_visitors
 FROM events GROUP BY product, timestamp_hour
 """
 
-# DuckDB reference for the distinct (product, hour, visitor) triples.
+# DuckDB SQL of the distinct (product, hour, visitor) triples.
 DISTINCT_PRODUCT_VISITORS_SQL = f"""
 WITH events AS ({prs.PARSED_EVENTS_SQL})
 SELECT DISTINCT product, timestamp_hour, visitor FROM events
 """
 
-# DuckDB reference for hourly counts with the exposure ratio.
+# DuckDB SQL of hourly counts with the exposure ratio.
 EXPOSURE_BY_PRODUCT_SQL = f"""
 WITH counts AS ({ACTIVITY_BY_PRODUCT_SQL})
 SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_count END
@@ -64,25 +64,25 @@ SELECT *, CASE WHEN purchase_count = 0 THEN 0 ELSE page_view_count // purchase_c
 FROM counts
 """
 
-# DuckDB reference for the five least exposed product hours.
+# DuckDB SQL of the five least exposed product hours.
 UNDEREXPOSED_HOURLY_SQL = f"""
 SELECT product, timestamp_hour, negative_exposure FROM ({EXPOSURE_BY_PRODUCT_SQL})
 ORDER BY negative_exposure, product, timestamp_hour LIMIT 5
 """
 
-# DuckDB reference for the dashboard listing with formatted hour labels.
+# DuckDB SQL of the dashboard listing with formatted hour labels.
 HOURLY_REPORT_SQL = f"""
 SELECT strftime(make_timestamp(timestamp_hour * 1000), '%m-%d %H:%M:00') AS timestamphour,
        purchase_count, add_to_cart_count, page_view_count
 FROM ({ACTIVITY_BY_PRODUCT_SQL})
 """
 
-# DuckDB reference for the first ten rows of the hourly rollup.
+# DuckDB SQL of the first ten rows of the hourly rollup.
 BATCH_PREVIEW_SQL = f"""
 SELECT * FROM ({ACTIVITY_BY_PRODUCT_SQL}) ORDER BY product, timestamp_hour LIMIT 10
 """
 
-# DuckDB reference for the per-file quality counts.
+# DuckDB SQL of the per-file quality counts.
 LOG_FILE_QUALITY_SQL = f"""
 WITH c AS (
   SELECT file_name, file_time, line_no,
