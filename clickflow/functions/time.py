@@ -50,3 +50,12 @@ def hour_label(timestamp_hour: Column) -> Column:
     hour = F.floor(F.pmod(timestamp_hour, F.lit(DAY_MS)) / F.lit(HOUR_MS))
     minute = F.floor(F.pmod(timestamp_hour, F.lit(HOUR_MS)) / F.lit(MINUTE_MS))
     return F.format_string("%02d-%02d %02d:%02d:00", F.month(day), F.dayofmonth(day), hour, minute)
+
+
+def wall_clock(moment) -> Column:
+    """A ``timestamp_ntz`` literal for a naive ``datetime`` (a UTC wall-clock time).
+
+    ``F.lit(datetime)`` would build a zoned timestamp in the Python process's
+    time zone; log times are stored without zone, so compare them with this.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.exposure import register_exposure_function
-from clickflow.functions.time import utc_date
+from clickflow.functions.time import utc_date, wall_clock
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.operators.exposure import least_exposed, with_exposure
@@ -207,7 +207,7 @@ def daily_rollup_store_overwrite(
     """
     path = location or new_work_path(spark, "daily-rollup")
     lines = _lines(spark, tables_dir)
-    early = lines.where(F.col("file_time") < F.lit(split_time))
+    early = lines.where(F.col("file_time") < wall_clock(split_time))
     rollup_store.append_partitioned(daily_rollup(early), path, "shifted_date")
     rollup_store.overwrite_partitions(daily_rollup(lines), path, "shifted_date")
     return _read_daily(spark, path)
@@ -303,7 +303,7 @@ def rollup_late_data_merge(
     """
     store = HourlyRollupStore(spark, store_root or new_work_path(spark, "hourly-rollup"))
     lines = _lines(spark, tables_dir)
-    store.merge(lines.where(F.col("file_time") < F.lit(split_time)))
+    store.merge(lines.where(F.col("file_time") < wall_clock(split_time)))
     store.merge(lines)
     return store.read()
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickflow.functions.time import wall_clock
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.operators.exposure import with_exposure
@@ -330,5 +331,5 @@ def as_of(target: Published, time_col: str, before, key: tuple[str, ...] = KEY)
     Rows are tagged with the time of the file that produced them, so the
     state at that point is each key's latest row among earlier files.
     """
-    rows = target.batches().where(F.col(time_col) < F.lit(before))
+    rows = target.batches().where(F.col(time_col) < wall_clock(before))
     return tables.latest_per_key(rows, key).drop(tables.BATCH_COL)

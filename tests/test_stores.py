@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clickflow.functions.time import wall_clock
 from clickflow.plans import daily
 from clickflow.session import new_work_path
 from clickflow.sources.logs import table_path
@@ -27,7 +28,7 @@ def test_merge_counts_each_file_once(spark):
     folder = tables_dir("sf0.001")
     lines = spark.read.parquet(table_path(folder, "weblog_lines"))
     store = daily.HourlyRollupStore(spark, new_work_path(spark, "t-hourly"))
-    assert store.merge(lines.where(F.col("file_time") < F.lit(daily.DEFAULT_SPLIT_TIME))) > 0
+    assert store.merge(lines.where(F.col("file_time") < wall_clock(daily.DEFAULT_SPLIT_TIME))) > 0
     assert store.merge(lines) > 0
     after = rows_of(store.read())
     assert store.merge(lines) == 0
