@@ -259,16 +259,17 @@ class HourlyRollupStore:
 
         For a key in both, counts add up; new keys are inserted; other keys
         and other days are untouched. The merged days are checkpointed
-        before they replace their folders, since they are computed from
-        those same folders.
+        (written to the checkpoint folder) before they replace their
+        folders, since they are computed from those same folders.
         """
         new_lines = lines.join(self._merged_files(), "file_name", "left_anti")
-        new_files = new_lines.select("file_name").distinct().checkpoint()
+        new_files = new_lines.select("file_name").distinct().persist()
         n_files = new_files.count()
         if n_files == 0:
+            new_files.unpersist()
             return 0
         batch = rollups.activity_by_product(prs.parse_activity(new_lines, with_props=False))
-        batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour"))).checkpoint()
+        batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour"))).persist()
         # The touched days are few (one per calendar day of the new files), so
         # they are collected and used as a partition filter: only those days'
         # folders of the stored table are read.
@@ -286,6 +287,8 @@ class HourlyRollupStore:
         ).checkpoint()
         rollup_store.overwrite_partitions(merged, self.rollup_path, "event_date")
         new_files.write.mode("append").parquet(self.files_path)
+        batch.unpersist()
+        new_files.unpersist()
         return n_files
 
 
