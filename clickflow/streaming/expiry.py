@@ -102,8 +102,8 @@ class IdleRule:
         return GroupStateTimeout.EventTimeTimeout if self.expires else GroupStateTimeout.NoTimeout
 
 
-def _clocked(ingest: IngestTables, rule: IdleRule) -> DataFrame:
-    events = ingest.events_stream()
+def _clocked(ingest: IngestTables, rule: IdleRule, events: DataFrame | None = None) -> DataFrame:
+    events = ingest.events_stream() if events is None else events
     clock = F.timestamp_millis(((F.col("file_seq") + 1) * F.lit(rule.tick_s * 1000)).cast("bigint"))
     events = events.withColumn("clock", clock)
     return events.withWatermark("clock", "0 seconds") if rule.expires else events
@@ -143,7 +143,7 @@ def _counter_fn(rule: IdleRule, emit_each_batch: bool):
         order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
         sums = [
             np.add.reduceat(pdf[c].to_numpy()[order], starts)
-            for c in ("is_purchase", "is_add_to_cart", "is_page_view")
+            for c in ("purchase_count", "add_to_cart_count", "page_view_count")
         ]
         files = pdf["file_name"].to_numpy()[order][starts]
         p = a = v = 0
@@ -181,7 +181,8 @@ def start_idle_counters(
 ) -> Published:
     """Running action counts per (product, hour) with idle expiry.
 
-    Publishes, per micro-batch, each changed key's counts since its latest
+    Reads the ingest's per-file counts, so each key sends at most one row
+    per file to the state function, however hot the key. Publishes, per micro-batch, each changed key's counts since its latest
     start (one row per file with events when ``emit_each_batch``, else one
     per key).
     ``idle_timeout_s=None`` keeps keys forever.
@@ -189,8 +190,10 @@ def start_idle_counters(
     ship_package(spark)
     rule = IdleRule(idle_timeout_s, tick_s)
     target = Published(spark, out, COUNTER_ROWS).prepare()
-    flagged = _clocked(ingest, rule).select(*KEY, "file_seq", "file_name", "clock", *rollups.action_flags())
-    updates = flagged.groupBy(*KEY).applyInPandasWithState(
+    counts = _clocked(ingest, rule, ingest.file_counts_stream()).select(
+        *KEY, "file_seq", "file_name", "clock", *rollups.COUNT_COLUMNS
+    )
+    updates = counts.groupBy(*KEY).applyInPandasWithState(
         _counter_fn(rule, emit_each_batch), COUNTER_ROWS, COUNTER_STATE, "update", rule.timeout_conf
     )
     writer = updates.writeStream.outputMode("update").foreachBatch(

@@ -1,7 +1,8 @@
 """Stream landed log files into a typed events table and a quarantine table.
 
-Each micro-batch parses its lines, appends kept events and rejected lines
-to their tables and records its files, each with ``file_seq``: the file's
+Each micro-batch parses its lines, appends kept events, their action
+counts per (file, product, hour) and rejected lines to their tables and
+records its files, each with ``file_seq``: the file's
 position in arrival order (by file time, then name), counting every file
 whether or not it held a good line. ``file_seq`` is the batch clock of the
 jobs that expire idle keys. Writes replace the batch's own partition, and
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from clickflow import schemas
 from clickflow.operators import parse as prs
+from clickflow.operators import rollups
 from clickflow.streaming import tables
 from clickflow.streaming.runner import start_stream
 
@@ -25,6 +27,15 @@ EVENTS = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("file_seq", T.LongType()),
 ] + [f for f in schemas.ACTIVITY.fields if f.name != "line_id"])
+FILE_COUNTS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("file_seq", T.LongType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("timestamp_hour", T.LongType()),
+    T.StructField("purchase_count", T.LongType()),
+    T.StructField("add_to_cart_count", T.LongType()),
+    T.StructField("page_view_count", T.LongType()),
+])
 FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("file_time", T.TimestampNTZType()),
@@ -52,10 +63,15 @@ class IngestTables:
     def files_path(self) -> str:
         return f"{self.root}/files"
 
+    @property
+    def file_counts_path(self) -> str:
+        return f"{self.root}/file_counts"
+
     def prepare(self) -> "IngestTables":
         tables.ensure_table(self.spark, self.events_path, EVENTS)
         tables.ensure_table(self.spark, self.quarantine_path, schemas.QUARANTINE)
         tables.ensure_table(self.spark, self.files_path, FILES)
+        tables.ensure_table(self.spark, self.file_counts_path, FILE_COUNTS)
         return self
 
     def events(self) -> DataFrame:
@@ -77,6 +93,11 @@ class IngestTables:
         full = T.StructType(list(EVENTS.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
         return self.spark.readStream.schema(full).parquet(self.events_path)
 
+    def file_counts_stream(self) -> DataFrame:
+        """Per (file, product, hour) action counts as a stream: events pre-aggregated per file."""
+        full = T.StructType(list(FILE_COUNTS.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
+        return self.spark.readStream.schema(full).parquet(self.file_counts_path)
+
 
 def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str, **run) -> IngestTables:
     """Parse each micro-batch of ``lines`` into ``<root>/events`` and ``<root>/quarantine``."""
@@ -103,8 +124,11 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: s
         files = files.withColumn("file_seq", (F.row_number().over(order) - 1 + first_seq).cast("bigint"))
         files = files.select(*FILES.fieldNames()).persist()
         events = prs.parse_activity(batch, keep=("line_id", "file_name"))
-        events = events.join(F.broadcast(files.select("file_name", "file_seq")), "file_name")
+        events = events.join(F.broadcast(files.select("file_name", "file_seq")), "file_name").persist()
         tables.write_batch(events.select(*EVENTS.fieldNames()), out.events_path, batch_id)
+        counts = rollups.activity_by_product(events, ("file_name", "file_seq") + rollups.HOURLY_KEY)
+        tables.write_batch(counts.select(*FILE_COUNTS.fieldNames()), out.file_counts_path, batch_id)
+        events.unpersist()
         tables.write_batch(prs.rejected_lines(batch), out.quarantine_path, batch_id)
         tables.write_batch(files, out.files_path, batch_id)
         progress["batch"], progress["next_seq"] = batch_id, first_seq + files.count()
