@@ -67,6 +67,9 @@ class Published:
     spark: SparkSession
     path: str
     schema: T.StructType
+    # Fold published batches into a snapshot every this many batches (None: never).
+    compact_every: int | None = None
+    key: tuple[str, ...] = KEY
 
     @property
     def manifest_path(self) -> str:
@@ -78,9 +81,11 @@ class Published:
         return self
 
     def publish(self, df: DataFrame, batch_id: int) -> None:
-        """Write a batch's rows, then record the batch as done."""
+        """Write a batch's rows, record the batch as done, and compact when due."""
         tables.write_batch(df, self.path, batch_id)
         tables.write_batch(self.spark.createDataFrame([(True,)], MANIFEST), self.manifest_path, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(self.key, upto=batch_id)
 
     def batches(self) -> DataFrame:
         """Every published row, with ``batch_no``."""
@@ -188,13 +193,17 @@ def _running(events: DataFrame, *extra) -> DataFrame:
     return events.groupBy(*KEY).agg(*rollups.count_aggregates(), *extra)
 
 
-def start_running_activity(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, **run) -> Published:
+def start_running_activity(
+    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *, compact_every: int | None = None, **run
+) -> Published:
     """Running action counts per (product, hour) with the last file time; no expiry.
 
     After every batch the keys it changed are published; the live view
-    (latest row per key) holds every live key with its totals.
+    (latest row per key) holds every live key with its totals. With
+    ``compact_every`` the published batches are folded into a snapshot
+    every that many batches.
     """
-    target = Published(spark, out, RUNNING).prepare()
+    target = Published(spark, out, RUNNING, compact_every).prepare()
     running = _running(parsed_events(lines), F.max("file_time").alias("last_file_time"))
     writer = running.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: target.publish(batch, batch_id)
@@ -242,14 +251,16 @@ def start_unique_visitors(spark: SparkSession, lines: DataFrame, out: str, check
     return target
 
 
-def start_exact_visitors(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, **run) -> Published:
+def start_exact_visitors(
+    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *, compact_every: int | None = None, **run
+) -> Published:
     """Exact distinct visitors per key across batches.
 
     Deduplication keeps one state row per (product, hour, visitor), spread
     over the state store's partitions by that triple, then a running count
     per key adds the new triples only.
     """
-    target = Published(spark, out, EXACT_VISITORS).prepare()
+    target = Published(spark, out, EXACT_VISITORS, compact_every).prepare()
     distinct = parsed_events(lines).dropDuplicates([*KEY, "visitor"])
     counts = distinct.groupBy(*KEY).agg(F.count(F.lit(1)).alias("unique_visitors"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
@@ -273,15 +284,17 @@ class LiveViews:
         return counts.join(estimates, list(KEY), "full_outer")
 
 
-def start_live_views(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, **run) -> LiveViews:
+def start_live_views(
+    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *, compact_every: int | None = None, **run
+) -> LiveViews:
     """Running counters and visitor sketches, republished as two tables after every batch.
 
     One streaming aggregate holds the three counters and the sketch; each
     batch's changed keys go to ``<out>/counters`` and ``<out>/visitors``.
     """
     views = LiveViews(
-        Published(spark, f"{out.rstrip('/')}/counters", COUNTS).prepare(),
-        Published(spark, f"{out.rstrip('/')}/visitors", LIVE_SKETCHES).prepare(),
+        Published(spark, f"{out.rstrip('/')}/counters", COUNTS, compact_every).prepare(),
+        Published(spark, f"{out.rstrip('/')}/visitors", LIVE_SKETCHES, compact_every).prepare(),
     )
     running = _running(parsed_events(lines), F.hll_sketch_agg("visitor", LG_CONFIG_K).alias("visitor_sketch"))
 

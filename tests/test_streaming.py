@@ -218,3 +218,12 @@ def test_topic_stream_counts_once_per_record_and_quarantines(spark, tmp_path):
     assert (row.purchase_count, row.page_view_count) == (1, 2)
     bad = spark.read.parquet(str(tmp_path / "q")).collect()
     assert [(r.offset, r.reason) for r in bad] == [(4, "bad_utf8")]
+
+
+def test_scheduled_compaction(spark, landed, tmp_path):
+    lines = stream_log_lines(spark, landed, max_files_per_trigger=2)
+    target = counters.start_running_activity(spark, lines, str(tmp_path / "r"), str(tmp_path / "r-ck"),
+                                             compact_every=4)
+    assert target._latest_snapshot() == 7
+    (row,) = target.latest_per_key().collect()
+    assert (row.purchase_count, row.add_to_cart_count, row.page_view_count) == (3, 1, 6)
