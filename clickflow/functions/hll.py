@@ -46,3 +46,10 @@ def estimate(registers: np.ndarray) -> int:
     if raw <= 2.5 * m and zeros > 0:
         return int(round(m * np.log(m / zeros)))
     return int(round(raw))
+
+
+def add_registers(registers: np.ndarray, index: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Fold (register, rank) pairs, as :func:`register_columns` computes them, into ``registers``."""
+    if len(index):
+        np.maximum.at(registers, np.asarray(index, dtype=np.int64), np.asarray(rank, dtype=np.uint8))
+    return registers

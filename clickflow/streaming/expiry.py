@@ -213,7 +213,8 @@ def _sketch_fn(rule: IdleRule, emit_each_batch: bool):
             return
         pdf = _frames(batches)
         order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
-        hashes = pdf["visitor_hash"].to_numpy()[order]
+        reg_index = pdf["reg_index"].to_numpy()[order]
+        reg_rank = pdf["reg_rank"].to_numpy()[order]
         files = pdf["file_name"].to_numpy()[order][starts]
         ends = list(starts[1:]) + [len(order)]
         registers, last = hll.empty_registers(), None
@@ -226,7 +227,7 @@ def _sketch_fn(rule: IdleRule, emit_each_batch: bool):
                 continue
             if last is not None and seq - last >= rule.restart_gap:
                 registers = hll.empty_registers()
-            hll.add_hashes(registers, hashes[starts[i]:ends[i]])
+            hll.add_registers(registers, reg_index[starts[i]:ends[i]], reg_rank[starts[i]:ends[i]])
             last = seq
             if emit_each_batch:
                 out.append((files[i], product, hour, hll.estimate(registers), seq, False))
@@ -255,8 +256,9 @@ def start_expiring_sketches(
 ) -> Published:
     """Visitor sketches (2^12 registers) per (product, hour), dropped after an idle time.
 
-    Visitors are hashed on the JVM (64-bit xxHash); Python only folds the
-    hashes of a key's new events into its registers. Publishes each changed
+    Visitors are hashed and mapped to (register, rank) on the JVM by the
+    ingest, which keeps the largest rank per (file, key, register); Python
+    only folds those (at most 4,096 per key and file) into the registers. Publishes each changed
     key's estimate since its latest start (one row per file with events
     when ``emit_each_batch``). ``idle_timeout_s=None`` keeps sketches
     forever.
@@ -264,8 +266,8 @@ def start_expiring_sketches(
     ship_package(spark)
     rule = IdleRule(idle_timeout_s, tick_s)
     target = Published(spark, out, SKETCH_ROWS).prepare()
-    hashed = _clocked(ingest, rule).select(
-        *KEY, "file_seq", "file_name", "clock", F.xxhash64("visitor").alias("visitor_hash")
+    hashed = _clocked(ingest, rule, ingest.file_registers_stream()).select(
+        *KEY, "file_seq", "file_name", "clock", "reg_index", "reg_rank"
     )
     updates = hashed.groupBy(*KEY).applyInPandasWithState(
         _sketch_fn(rule, emit_each_batch), SKETCH_ROWS, SKETCH_STATE, "update", rule.timeout_conf

@@ -204,3 +204,13 @@ def test_extreme_timestamps_do_not_fail_day_keys(spark):
     rows = rollups.with_shifted_date(parse.parse_activity(df)).select("ts_ms", "shifted_date").collect()
     assert sorted(r.ts_ms for r in rows) == [-9223372036854775808, 9223372036854775807]
     assert all(r.shifted_date is None for r in rows)
+
+
+def test_jvm_registers_match_numpy_registers(spark):
+    # Made-up visitors; the JVM and NumPy paths must build the same sketch.
+    df = spark.range(5000).select(F.concat(F.lit("Visitor-"), (F.col("id") * 7919 % 100003).cast("string")).alias("v"))
+    rows = df.select(F.xxhash64("v").alias("h"), *sketches.register_columns(F.col("v"))).collect()
+    from_hashes = hll.add_hashes(hll.empty_registers(), np.array([r.h for r in rows], dtype=np.int64))
+    from_pairs = hll.add_registers(hll.empty_registers(), np.array([r.reg_index for r in rows]),
+                                   np.array([r.reg_rank for r in rows]))
+    assert np.array_equal(from_hashes, from_pairs)
