@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.functions.parsing import is_log_line
+from clickflow.functions.time import hour_bucket
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.sources.logs import read_log_files
@@ -46,9 +48,27 @@ def hourly_activity(spark: SparkSession, folder: str) -> HourlyActivity:
 def hourly_activity_batch_job(spark: SparkSession, folder: str, *, report: bool = True) -> DataFrame:
     """Action counts and exact unique visitors per product and hour of a landing folder.
 
-    With ``report`` the number of dropped malformed lines is printed.
+    The files are read once: rejected lines fall into one group with a null
+    key (a kept line always has a product and an hour), whose size is the
+    number of dropped lines. The small result is cached, the count printed
+    with ``report``, and the null group left out.
     """
-    job = hourly_activity(spark, folder)
+    value = F.col("value")
+    kept = is_log_line(value)
+    fields = prs.split_line(value)
+    per_line = read_log_files(spark, folder).select(
+        F.when(kept, F.get(fields, 6)).alias("product"),
+        F.when(kept, hour_bucket(F.get(fields, 0).try_cast("bigint"))).alias("timestamp_hour"),
+        F.when(kept, F.get(fields, 2)).alias("action"),
+        F.when(kept, F.get(fields, 4)).alias("visitor"),
+        (~kept).alias("_rejected"),
+    )
+    rollup = per_line.groupBy(*rollups.HOURLY_KEY).agg(
+        *rollups.count_aggregates(),
+        F.count_distinct("visitor").alias("unique_visitors"),
+        F.count_if("_rejected").alias("_rejected"),
+    ).persist()
     if report:
-        print(f"dropped malformed lines: {job.dropped_lines()}")
-    return job.combined
+        dropped = rollup.where(F.col("product").isNull()).agg(F.sum("_rejected")).first()[0] or 0
+        print(f"dropped malformed lines: {dropped}")
+    return rollup.where(F.col("product").isNotNull()).drop("_rejected")
