@@ -11,48 +11,43 @@ from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.sources.logs import read_log_files
 
+COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
+
 
 @dataclass
 class HourlyActivity:
-    """Results of the hourly batch job, sharing the key (product, timestamp_hour)."""
+    """Results of the hourly batch job, sharing the key (product, timestamp_hour).
+
+    All of them come from one cached aggregate over one read of the files:
+    rejected lines fall into a single group with a null key (a kept line
+    always has a product and an hour), whose size is the number of dropped
+    lines.
+    """
 
-    lines: DataFrame
-    events: DataFrame
+    rollup: DataFrame
+
+    @property
+    def combined(self) -> DataFrame:
+        """Action counts and exact unique visitors side by side."""
+        return self.rollup.where(F.col("product").isNotNull()).drop("_rejected")
 
     @property
     def activity(self) -> DataFrame:
         """Action counts per product and hour."""
-        return rollups.activity_by_product(self.events)
+        return self.combined.select(*rollups.HOURLY_KEY, *COUNTS)
 
     @property
     def visitors(self) -> DataFrame:
         """Exact unique visitors per product and hour."""
-        return rollups.visitors_by_product(self.events)
-
-    @property
-    def combined(self) -> DataFrame:
-        """Both results side by side, from a single aggregate (no join)."""
-        return rollups.activity_and_visitors(self.events)
+        return self.combined.select(*rollups.HOURLY_KEY, "unique_visitors")
 
     def dropped_lines(self) -> int:
-        """How many lines parsing dropped (runs a count)."""
-        return prs.classify_lines(self.lines).where(F.col("reason").isNotNull()).count()
+        """How many lines parsing dropped."""
+        return self.rollup.where(F.col("product").isNull()).agg(F.sum("_rejected")).first()[0] or 0
 
 
 def hourly_activity(spark: SparkSession, folder: str) -> HourlyActivity:
-    """Read every log file of ``folder`` as lines and parse them."""
-    lines = read_log_files(spark, folder)
-    return HourlyActivity(lines, prs.parse_activity(lines, keep=(), with_props=False))
-
-
-def hourly_activity_batch_job(spark: SparkSession, folder: str, *, report: bool = True) -> DataFrame:
-    """Action counts and exact unique visitors per product and hour of a landing folder.
-
-    The files are read once: rejected lines fall into one group with a null
-    key (a kept line always has a product and an hour), whose size is the
-    number of dropped lines. The small result is cached, the count printed
-    with ``report``, and the null group left out.
-    """
+    """Read every log file of ``folder`` once and aggregate it per product and hour."""
     value = F.col("value")
     kept = is_log_line(value)
     fields = prs.split_line(value)
@@ -67,8 +62,16 @@ def hourly_activity_batch_job(spark: SparkSession, folder: str, *, report: bool
         *rollups.count_aggregates(),
         F.count_distinct("visitor").alias("unique_visitors"),
         F.count_if("_rejected").alias("_rejected"),
-    ).persist()
+    )
+    return HourlyActivity(rollup.persist())
+
+
+def hourly_activity_batch_job(spark: SparkSession, folder: str, *, report: bool = True) -> DataFrame:
+    """Action counts and exact unique visitors per product and hour of a landing folder.
+
+    With ``report`` the number of dropped malformed lines is printed.
+    """
+    job = hourly_activity(spark, folder)
     if report:
-        dropped = rollup.where(F.col("product").isNull()).agg(F.sum("_rejected")).first()[0] or 0
-        print(f"dropped malformed lines: {dropped}")
-    return rollup.where(F.col("product").isNotNull()).drop("_rejected")
+        print(f"dropped malformed lines: {job.dropped_lines()}")
+    return job.combined

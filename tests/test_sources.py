@@ -62,3 +62,14 @@ def test_audience_day_job_reads_one_folder(spark, tmp_path):
     with contextlib.redirect_stdout(plan):
         job.rows.explain()
     assert "PartitionFilters: [isnotnull(year" in plan.getvalue()
+
+
+def test_hourly_job_over_files_gives_two_results_and_drops(spark, tmp_path):
+    from clickflow.plans.landed import hourly_activity
+    folder = str(tmp_path / "land")
+    _write_text(folder, "a.log", GOLDEN + ["garbage", ""], datetime(2024, 1, 1, 1))
+    job = hourly_activity(spark, folder)
+    assert job.dropped_lines() == 2
+    assert ("Acme,Soap", 1704067200000, 2, 1, 3) in rows_of(job.activity)
+    assert ("Acme,Soap", 1704067200000, 3) in rows_of(job.visitors)
+    assert job.combined.count() == 3
