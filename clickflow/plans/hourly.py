@@ -135,8 +135,11 @@ def malformed_line_quarantine(
     """
     lines = _lines(spark, tables_dir)
     if strict:
-        prs.classify_lines(lines, strict=True).where(F.col("reason").isNotNull()).count()
-    rejects = prs.rejected_lines(lines)
+        # The write itself fails on the first line with a bad timestamp.
+        rejects = prs.classify_lines(lines, strict=True).where(F.col("reason").isNotNull()).select(
+            "line_id", "file_name", "line_no", "value", "reason")
+    else:
+        rejects = prs.rejected_lines(lines)
     path = quarantine_path or new_work_path(spark, "quarantine")
     rejects.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -214,3 +214,10 @@ def test_jvm_registers_match_numpy_registers(spark):
     from_pairs = hll.add_registers(hll.empty_registers(), np.array([r.reg_index for r in rows]),
                                    np.array([r.reg_rank for r in rows]))
     assert np.array_equal(from_hashes, from_pairs)
+
+
+def test_strict_quarantine_fails_the_job(spark):
+    from clickflow.plans import hourly
+    from tests.conftest import tables_dir
+    with pytest.raises(Exception):
+        hourly.malformed_line_quarantine(spark, tables_dir("sf0.001"), strict=True)
