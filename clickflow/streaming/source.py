@@ -42,8 +42,9 @@ def stream_topic_records(spark: SparkSession, source: str, *, max_files_per_trig
     """Topic records as a stream (``schemas.TOPIC_RECORDS`` columns).
 
     ``source`` is either ``kafka:<bootstrap servers>`` (reads every partition
-    from the earliest offset; needs the Kafka connector) or a folder of
-    exported record files.
+    from the earliest offset; needs the Kafka connector; Kafka's
+    ``timestampType`` becomes ``timestamp_type`` and the broker time a UTC
+    wall-clock time) or a folder of exported record files.
     """
     if source.startswith("kafka:"):
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source[len("kafka:"):])
@@ -51,7 +52,16 @@ def stream_topic_records(spark: SparkSession, source: str, *, max_files_per_trig
         reader = reader.option("startingOffsets", "earliest")
         for key, value in kafka_options.items():
             reader = reader.option(key, value)
-        return reader.load().select(*[F.col(f.name) for f in schemas.TOPIC_RECORDS])
+        return reader.load().select(
+            "topic",
+            "partition",
+            "offset",
+            F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
+            .alias("timestamp"),
+            F.col("timestampType").alias("timestamp_type"),
+            "key",
+            "value",
+        )
     reader = spark.readStream.schema(schemas.TOPIC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
