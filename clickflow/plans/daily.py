@@ -5,6 +5,7 @@ of the event hour moved one month later. Stored rollups are Parquet tables
 with one folder per day, so reruns replace days and readers prune folders.
 """
 
+import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -36,8 +37,13 @@ HOURLY_STORED = T.StructType([
     T.StructField("purchase_count", T.LongType()),
     T.StructField("add_to_cart_count", T.LongType()),
     T.StructField("page_view_count", T.LongType()),
+    T.StructField("applied_merges", T.ArrayType(T.StringType())),
     T.StructField("event_date", T.DateType()),
 ])
+MERGED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("merge_id", T.StringType()),
+])
 HOURLY_COLUMNS = ("product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
 # Files that became visible before this time form the first run of the
 # two-run store and merge jobs.
@@ -232,8 +238,11 @@ class HourlyRollupStore:
 
     Rows live in ``<root>/rollup``, partitioned by ``event_date`` (the UTC
     date of the hour), so a merge rewrites only the days the new files
-    touch. ``<root>/files`` lists the file names already merged; files in
-    it are skipped, so no file is counted twice.
+    touch. ``<root>/files`` lists merged file names with the id of their
+    merge, written before the days are replaced; every stored day lists the
+    merge ids it has absorbed. A file counts as merged only when its merge
+    id appears in a stored day, so a merge that stopped before replacing
+    its days is simply done again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -241,18 +250,35 @@ class HourlyRollupStore:
         self.rollup_path = f"{root.rstrip('/')}/rollup"
         self.files_path = f"{root.rstrip('/')}/files"
 
+    def _stored(self) -> DataFrame | None:
+        try:
+            return rollup_store.read_stored(self.spark, self.rollup_path, HOURLY_STORED)
+        except Exception as err:  # nothing stored yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+
     def read(self) -> DataFrame:
         """The stored rollup, one row per (product, timestamp_hour)."""
-        return rollup_store.read_stored(self.spark, self.rollup_path, HOURLY_STORED).select(*HOURLY_COLUMNS)
-
-    def _merged_files(self) -> DataFrame:
-        schema = T.StructType([T.StructField("file_name", T.StringType())])
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], HOURLY_STORED).select(*HOURLY_COLUMNS)
+        return stored.select(*HOURLY_COLUMNS)
+
+    def _merged_files(self, stored: DataFrame | None) -> DataFrame:
+        """File names whose merge reached the stored days."""
+        empty = self.spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType())]))
+        if stored is None:
+            return empty
         try:
-            return self.spark.read.schema(schema).parquet(self.files_path)
-        except Exception as err:  # the first merge finds no file list yet
+            listed = self.spark.read.schema(MERGED_FILES).parquet(self.files_path)
+        except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+                return empty
             raise
+        # One row per (day, merge): small, whatever the data volume.
+        applied = stored.select(F.explode("applied_merges").alias("merge_id")).distinct()
+        return listed.join(applied, "merge_id", "left_semi").select("file_name")
 
     def merge(self, lines: DataFrame) -> int:
         """Upsert the hourly rollup of ``lines`` (files not merged before); return files merged.
@@ -262,31 +288,44 @@ class HourlyRollupStore:
         (written to the checkpoint folder) before they replace their
         folders, since they are computed from those same folders.
         """
-        new_lines = lines.join(self._merged_files(), "file_name", "left_anti")
+        stored = self._stored()
+        new_lines = lines.join(self._merged_files(stored), "file_name", "left_anti")
         new_files = new_lines.select("file_name").distinct().persist()
         n_files = new_files.count()
         if n_files == 0:
             new_files.unpersist()
             return 0
+        merge_id = uuid.uuid4().hex
+        new_files.withColumn("merge_id", F.lit(merge_id)).write.mode("append").parquet(self.files_path)
         batch = rollups.activity_by_product(prs.parse_activity(new_lines, with_props=False))
         batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour"))).persist()
         # The touched days are few (one per calendar day of the new files), so
         # they are collected and used as a partition filter: only those days'
         # folders of the stored table are read.
         days = [r.event_date for r in batch.select("event_date").distinct().collect()]
-        try:
-            stored = rollup_store.read_stored(self.spark, self.rollup_path, HOURLY_STORED)
-            stored = stored.where(F.col("event_date").isin(days))
-            both = stored.select(*batch.columns).unionByName(batch)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            both = batch
+        counts = ["product", "timestamp_hour", "event_date", *rollups.COUNT_COLUMNS]
+        if stored is not None:
+            touched = stored.where(F.col("event_date").isin(days))
+            day_merges = touched.groupBy("event_date").agg(
+                F.array_distinct(F.flatten(F.collect_set("applied_merges"))).alias("applied_merges")
+            )
+            both = touched.select(*counts).unionByName(batch.select(*counts))
+        else:
+            day_merges = None
+            both = batch.select(*counts)
         merged = both.groupBy("product", "timestamp_hour", "event_date").agg(
             *[F.sum(c).alias(c) for c in rollups.COUNT_COLUMNS]
-        ).checkpoint()
+        )
+        this_merge = F.array(F.lit(merge_id))
+        if day_merges is not None:
+            merged = merged.join(F.broadcast(day_merges), "event_date", "left").withColumn(
+                "applied_merges",
+                F.array_union(F.coalesce("applied_merges", F.array().cast("array<string>")), this_merge),
+            )
+        else:
+            merged = merged.withColumn("applied_merges", this_merge)
+        merged = merged.select(*HOURLY_STORED.fieldNames()).checkpoint()
         rollup_store.overwrite_partitions(merged, self.rollup_path, "event_date")
-        new_files.write.mode("append").parquet(self.files_path)
         batch.unpersist()
         new_files.unpersist()
         return n_files

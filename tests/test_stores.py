@@ -35,3 +35,16 @@ def test_merge_counts_each_file_once(spark):
     assert store.merge(lines.limit(0)) == 0
     assert rows_of(store.read()) == after
     assert rows_of(daily.rollup_late_data_merge(spark, folder)) == after
+
+
+def test_merge_redoes_files_of_an_unfinished_merge(spark):
+    folder = tables_dir("sf0.001")
+    lines = spark.read.parquet(table_path(folder, "weblog_lines"))
+    early = lines.where(F.col("file_time") < wall_clock(daily.DEFAULT_SPLIT_TIME))
+    store = daily.HourlyRollupStore(spark, new_work_path(spark, "t-hourly"))
+    store.merge(early)
+    # A merge that listed the remaining files and stopped before replacing its days.
+    late_files = lines.join(early.select("file_name").distinct(), "file_name", "left_anti").select("file_name")
+    late_files.distinct().withColumn("merge_id", F.lit("unfinished")).write.mode("append").parquet(store.files_path)
+    assert store.merge(lines) > 0
+    assert rows_of(store.read()) == rows_of(daily.rollup_late_data_merge(spark, folder))
