@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.frames import document_rows, parts_for, text_bytes
+from clickflow.llm.frames import document_rows, numbers, parts_for, text_bytes
 from clickflow.llm.words import mix, text_blocks, words_of
 from clickflow.session import ship_package
 
@@ -90,12 +90,11 @@ def _with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = document_rows(docs, id_col, text_col)
     parts = parts_for(docs.sparkSession, text_bytes(docs, text_col), BLOCK_BYTES)
     cuts = rows.agg(F.percentile_approx("key", F.lit([i / parts for i in range(1, parts)]), 10 * parts)).first()[0] if parts > 1 else []
-    cuts = F.split(F.lit(",".join(map(str, sorted(set(cuts or []))))), ",").cast("array<long>")
+    cuts = numbers(sorted(set(cuts or [])))
     rows = rows.withColumn("part", F.size(F.filter(cuts, lambda c: c <= F.col("key"))))
     largest = sorted(rows.groupBy("part").agg(F.max("key")).collect())
     # The largest id of a part follows the smallest of the next higher one; that of all follows the smallest of all.
-    follows = F.split(F.lit(",".join(str(key) for _, key in largest)), ",").cast("array<long>")
-    ends = F.split(F.lit(",".join(str(part) for part, _ in largest[1:] + largest[:1])), ",").cast("array<int>")
+    follows, ends = numbers(key for _, key in largest), numbers(part for part, _ in largest[1:] + largest[:1]).cast("array<int>")
     copy = F.get(ends, (F.array_position(follows, F.col("key")) - 1).cast("int"))
     places = F.array_compact(F.array(F.struct(F.col("part").alias("part"), F.lit(True).alias("own")), F.when(copy.isNotNull(), F.struct(copy.alias("part"), F.lit(False).alias("own")))))
     rows = rows.withColumn("place", F.explode(places)).select("doc_id", "text", "key", "version", "place.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,11 @@ def with_columns_of(docs: DataFrame, **extra: Column) -> DataFrame:
     return docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), *[c.alias(n) for n, c in extra.items()])
 
 
+def numbers(values: Iterable[int]) -> Column:
+    """Integers as one array literal, which stays small in the plan however many they are."""
+    return F.from_json(F.lit(f"[{','.join(map(str, values))}]"), "array<long>")
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder.
 

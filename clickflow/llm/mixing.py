@@ -48,7 +48,9 @@ def balancing_multipliers(cells: DataFrame, targets: dict, most: float, toleranc
     open_ = {s for s, t in targets.items() if t > 0}
     while open_:
         at = spark.createDataFrame([(s, found[s]) for s in open_], "source string, multiplier double")
-        sums = cells.join(at, cells["source"].eqNullSafe(at["source"])).groupBy(at["source"]).agg(F.sum(F.col("n") * F.col("size") * F.exp("multiplier")))
+        # Decimal sums don't depend on the order of rows, so a rerun finds the same rates.
+        yielded = (F.col("n") * F.col("size") * F.exp("multiplier")).cast("decimal(38,9)")
+        sums = cells.join(at, cells["source"].eqNullSafe(at["source"])).groupBy(at["source"]).agg(F.sum(yielded).cast("double"))
         for source, tokens in sums.collect():
             # The dual's gradient is tokens - target and its second derivative is tokens.
             step = (targets[source] - tokens) / tokens if tokens else lowest
@@ -64,7 +66,7 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size_col: str, ta
     ``targets`` maps each source (``None`` for null) to the tokens it should
     yield, at most ``most`` times what it has. Documents are rounded in order of
     size, so a source's copies follow its rate at every length; then the
-    smallest ones make up for the difference, which ends below one document.
+    smallest ones make up for the difference, which ends at half a document or less.
     The result depends on the rows alone, not on their order or partitions. A
     column called ``copies`` is replaced. Null sizes count 0.
     """
@@ -92,7 +94,7 @@ def mix_sources(docs: DataFrame, id_col: str, source_col: str, size_col: str, ta
     room = F.when(F.col("missing") > 0, F.col("n") * most - F.col("taken")).otherwise(F.col("taken"))
     cells = cells.withColumn("room", F.when(F.col("size") > 0, F.least(room, F.col("n"))).otherwise(0))
     used = F.coalesce(F.sum(F.col("room") * F.col("size")).over(in_source), F.lit(0))
-    change = F.floor((F.abs("missing") - used) / F.col("size"))
+    change = F.round((F.abs("missing") - used) / F.col("size")).cast("long")
     change = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(change, F.col("room")))).otherwise(0)
     cells = cells.withColumn("total", F.col("taken") + F.signum("missing").cast("long") * change)
     cells = cells.select(F.col("source").alias("s"), F.col("size").alias("z"), F.col("lane").alias("l"), "n", "total")
