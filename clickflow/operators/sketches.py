@@ -14,15 +14,20 @@ from clickflow.operators.rollups import HOURLY_KEY
 LG_CONFIG_K = 12
 
 
+def visitor_sketch(lg_k: int = LG_CONFIG_K) -> F.Column:
+    """Aggregate of distinct visitors. They are hashed first, since sketches of text leave out the empty string."""
+    return F.hll_sketch_agg(F.xxhash64("visitor"), lg_k)
+
+
 def visitor_sketches(events: DataFrame, key: tuple[str, ...] = HOURLY_KEY, lg_k: int = LG_CONFIG_K) -> DataFrame:
     """One binary visitor sketch per key, column ``visitor_sketch``."""
-    return events.groupBy(*key).agg(F.hll_sketch_agg("visitor", lg_k).alias("visitor_sketch"))
+    return events.groupBy(*key).agg(visitor_sketch(lg_k).alias("visitor_sketch"))
 
 
 def approx_visitors(events: DataFrame, key: tuple[str, ...] = HOURLY_KEY, lg_k: int = LG_CONFIG_K) -> DataFrame:
     """Estimated distinct visitors per key, column ``approx_visitors``."""
     return events.groupBy(*key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("visitor", lg_k)).alias("approx_visitors")
+        F.hll_sketch_estimate(visitor_sketch(lg_k)).alias("approx_visitors")
     )
 
 

@@ -9,12 +9,13 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions.exposure import register_exposure_function
-from clickflow.functions.time import utc_date, wall_clock
+from clickflow.functions.time import wall_clock
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.operators.exposure import least_exposed, with_exposure
@@ -37,13 +38,13 @@ HOURLY_STORED = T.StructType([
     T.StructField("purchase_count", T.LongType()),
     T.StructField("add_to_cart_count", T.LongType()),
     T.StructField("page_view_count", T.LongType()),
-    T.StructField("applied_merges", T.ArrayType(T.StringType())),
-    T.StructField("event_date", T.DateType()),
+    T.StructField("merge_id", T.StringType()),
 ])
 MERGED_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("merge_id", T.StringType()),
 ])
+MERGES = T.StructType([T.StructField("merge_id", T.StringType())])
 HOURLY_COLUMNS = ("product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
 # Files that became visible before this time form the first run of the
 # two-run store and merge jobs.
@@ -236,97 +237,48 @@ def stored_rollup_readback(
 class HourlyRollupStore:
     """A stored hourly rollup that new files are merged into, each file once.
 
-    Rows live in ``<root>/rollup``, partitioned by ``event_date`` (the UTC
-    date of the hour), so a merge rewrites only the days the new files
-    touch. ``<root>/files`` lists merged file names with the id of their
-    merge, written before the days are replaced; every stored day lists the
-    merge ids it has absorbed. A file counts as merged only when its merge
-    id appears in a stored day, so a merge that stopped before replacing
-    its days is simply done again.
+    A merge appends its own counts to ``<root>/rollup`` and its file names to
+    ``<root>/files``, both marked with its id. One row in ``<root>/merges``
+    then makes it visible in a single step. Readers add up the counts of
+    visible merges, so a merge neither reads nor replaces stored rows, and
+    one that fails half-way counts for nothing and is done again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.rollup_path = f"{root.rstrip('/')}/rollup"
-        self.files_path = f"{root.rstrip('/')}/files"
+        self.rollup_path, self.files_path, self.merges_path = (f"{root.rstrip('/')}/{n}" for n in ("rollup", "files", "merges"))
 
-    def _stored(self) -> DataFrame | None:
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return rollup_store.read_stored(self.spark, self.rollup_path, HOURLY_STORED)
-        except Exception as err:  # nothing stored yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+            return rollup_store.read_stored(self.spark, path, schema)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _visible(self, path: str, schema: T.StructType) -> DataFrame:
+        return self._stored(path, schema).join(self._stored(self.merges_path, MERGES), "merge_id", "left_semi")
 
     def read(self) -> DataFrame:
         """The stored rollup, one row per (product, timestamp_hour)."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], HOURLY_STORED).select(*HOURLY_COLUMNS)
-        return stored.select(*HOURLY_COLUMNS)
-
-    def _merged_files(self, stored: DataFrame | None) -> DataFrame:
-        """File names whose merge reached the stored days."""
-        empty = self.spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType())]))
-        if stored is None:
-            return empty
-        try:
-            listed = self.spark.read.schema(MERGED_FILES).parquet(self.files_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return empty
-            raise
-        # One row per (day, merge): small, whatever the data volume.
-        applied = stored.select(F.explode("applied_merges").alias("merge_id")).distinct()
-        return listed.join(applied, "merge_id", "left_semi").select("file_name")
+        counts = [F.sum(c).alias(c) for c in rollups.COUNT_COLUMNS]
+        return self._visible(self.rollup_path, HOURLY_STORED).groupBy(*rollups.HOURLY_KEY).agg(*counts).select(*HOURLY_COLUMNS)
 
     def merge(self, lines: DataFrame) -> int:
-        """Upsert the hourly rollup of ``lines`` (files not merged before); return files merged.
+        """Add the hourly rollup of ``lines`` (files not merged before); return files merged.
 
         For a key in both, counts add up; new keys are inserted; other keys
-        and other days are untouched. The merged days are checkpointed
-        (written to the checkpoint folder) before they replace their
-        folders, since they are computed from those same folders.
+        are untouched.
         """
-        stored = self._stored()
-        new_lines = lines.join(self._merged_files(stored), "file_name", "left_anti")
-        new_files = new_lines.select("file_name").distinct().persist()
+        new_lines = lines.join(self._visible(self.files_path, MERGED_FILES), "file_name", "left_anti")
+        merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
+        new_files = new_lines.select("file_name", merge_id).distinct().persist()
         n_files = new_files.count()
-        if n_files == 0:
-            new_files.unpersist()
-            return 0
-        merge_id = uuid.uuid4().hex
-        new_files.withColumn("merge_id", F.lit(merge_id)).write.mode("append").parquet(self.files_path)
-        batch = rollups.activity_by_product(prs.parse_activity(new_lines, with_props=False))
-        batch = batch.withColumn("event_date", utc_date(F.col("timestamp_hour"))).persist()
-        # The touched days are few (one per calendar day of the new files), so
-        # they are collected and used as a partition filter: only those days'
-        # folders of the stored table are read.
-        days = [r.event_date for r in batch.select("event_date").distinct().collect()]
-        counts = ["product", "timestamp_hour", "event_date", *rollups.COUNT_COLUMNS]
-        if stored is not None:
-            touched = stored.where(F.col("event_date").isin(days))
-            day_merges = touched.groupBy("event_date").agg(
-                F.array_distinct(F.flatten(F.collect_set("applied_merges"))).alias("applied_merges")
-            )
-            both = touched.select(*counts).unionByName(batch.select(*counts))
-        else:
-            day_merges = None
-            both = batch.select(*counts)
-        merged = both.groupBy("product", "timestamp_hour", "event_date").agg(
-            *[F.sum(c).alias(c) for c in rollups.COUNT_COLUMNS]
-        )
-        this_merge = F.array(F.lit(merge_id))
-        if day_merges is not None:
-            merged = merged.join(F.broadcast(day_merges), "event_date", "left").withColumn(
-                "applied_merges",
-                F.array_union(F.coalesce("applied_merges", F.array().cast("array<string>")), this_merge),
-            )
-        else:
-            merged = merged.withColumn("applied_merges", this_merge)
-        merged = merged.select(*HOURLY_STORED.fieldNames()).checkpoint()
-        rollup_store.overwrite_partitions(merged, self.rollup_path, "event_date")
-        batch.unpersist()
+        if n_files:
+            new_files.write.mode("append").parquet(self.files_path)
+            batch = rollups.activity_by_product(prs.parse_activity(new_lines, keep=(), with_props=False))
+            batch.select(*HOURLY_COLUMNS, merge_id).write.mode("append").parquet(self.rollup_path)
+            self.spark.range(1).select(merge_id).write.mode("append").parquet(self.merges_path)
         new_files.unpersist()
         return n_files
 

@@ -19,7 +19,7 @@ AUDIENCE_TEXT = T.StructType([
 
 def read_audience_text(spark: SparkSession, root: str) -> DataFrame:
     """All audience lines under ``root`` with their folder's year, month and day."""
-    return spark.read.schema(AUDIENCE_TEXT).text(root)
+    return spark.read.schema(AUDIENCE_TEXT).text(root, lineSep="\n")
 
 
 def read_audience_day(spark: SparkSession, root: str, year: int, month: int, day: int) -> DataFrame:

@@ -25,7 +25,7 @@ def read_log_files(spark: SparkSession, folder: str, *, recursive: bool = False)
     as Spark's file sources do.
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return with_file_columns(reader.text(folder))
+    return with_file_columns(reader.text(folder, lineSep="\n"))
 
 
 def with_file_columns(lines: DataFrame) -> DataFrame:

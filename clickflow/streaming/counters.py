@@ -19,7 +19,7 @@ from clickflow.functions.time import wall_clock
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.operators.exposure import with_exposure
-from clickflow.operators.sketches import LG_CONFIG_K
+from clickflow.operators.sketches import visitor_sketch
 from clickflow.streaming import tables
 from clickflow.streaming.runner import start_stream
 
@@ -32,6 +32,7 @@ COUNTS = T.StructType([
     T.StructField("page_view_count", T.LongType()),
 ])
 FILE_COUNTS = T.StructType([T.StructField("file_name", T.StringType())] + list(COUNTS.fields))
+LANDED_COUNTS = T.StructType([*FILE_COUNTS.fields, T.StructField("file_time", T.TimestampNTZType())])
 RUNNING = T.StructType(list(COUNTS.fields) + [T.StructField("last_file_time", T.TimestampNTZType())])
 EXPOSURE = T.StructType(list(FILE_COUNTS.fields) + [T.StructField("negative_exposure", T.LongType())])
 VISITORS = T.StructType([
@@ -236,7 +237,7 @@ def start_unique_visitors(spark: SparkSession, lines: DataFrame, out: str, check
     """Running 12-bit visitor sketches per key; estimates emitted for the keys of each batch."""
     target = Published(spark, out, VISITORS).prepare()
     events = parsed_events(lines)
-    running = events.groupBy(*KEY).agg(F.hll_sketch_agg("visitor", LG_CONFIG_K).alias("_sketch"), _latest_file())
+    running = events.groupBy(*KEY).agg(visitor_sketch().alias("_sketch"), _latest_file())
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -296,7 +297,7 @@ def start_live_views(
         Published(spark, f"{out.rstrip('/')}/counters", COUNTS, compact_every).prepare(),
         Published(spark, f"{out.rstrip('/')}/visitors", LIVE_SKETCHES, compact_every).prepare(),
     )
-    running = _running(parsed_events(lines), F.hll_sketch_agg("visitor", LG_CONFIG_K).alias("visitor_sketch"))
+    running = _running(parsed_events(lines), visitor_sketch().alias("visitor_sketch"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -311,31 +312,37 @@ def start_live_views(
     return views
 
 
-def start_latest_batch_view(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, **run) -> Published:
-    """A table whose view holds only the latest landed file's counts per key.
+def start_latest_batch_view(
+    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *, view: str = "latest_batch", **run
+) -> Published:
+    """Counts of every landed file, with a SQL view that holds only the latest file's.
 
-    Each micro-batch publishes its own partition holding the counts of its
-    last file (by file time, then name; earlier files of the same batch
-    would be replaced at once anyway); the view selects the latest finished
-    batch, so readers always see one whole batch, even while the next one
-    is written.
+    After each micro-batch the temporary view ``view`` is pointed at the
+    counts of its last file (by file time, then name), so SQL readers always
+    see one whole file, also while the next one is counted.
     """
-    target = Published(spark, out, COUNTS).prepare()
+    target = Published(spark, out, LANDED_COUNTS).prepare()
+    latest_batch_rows(target).createOrReplaceTempView(view)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        last = batch.agg(F.max(F.struct("file_time", "file_name")).alias("f")).select("f.file_name")
-        newest = batch.join(F.broadcast(last), "file_name", "left_semi")
-        target.publish(rollups.activity_by_product(parsed_events(newest)), batch_id)
+        counts = rollups.activity_by_product(parsed_events(batch), ("file_name", "file_time") + KEY)
+        last = batch.agg(F.max(F.struct("file_time", "file_name"))).first()[0]
+        # A file without a kept event leaves the view empty, as its own batch would.
+        marker = spark.createDataFrame([(last.file_name, last.file_time)], "file_name string, file_time timestamp_ntz")
+        target.publish(counts.unionByName(marker, allowMissingColumns=True), batch_id)
+        latest_batch_rows(target).createOrReplaceTempView(view)
 
     start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
     return target
 
 
 def latest_batch_rows(target: Published) -> DataFrame:
-    """The rows of the latest finished batch only."""
+    """The counts of the last file of the latest finished batch."""
     last = target.last_batch()
     rows = target.batches().where(F.col(tables.BATCH_COL) == F.lit(-1 if last is None else last))
-    return rows.drop(tables.BATCH_COL)
+    file = F.struct("file_time", "file_name")
+    newest = rows.agg(F.max(file).alias("newest"))
+    return rows.join(F.broadcast(newest), file == F.col("newest")).where("page_view_count IS NOT NULL").select(*COUNTS.fieldNames())
 
 
 def as_of(target: Published, time_col: str, before, key: tuple[str, ...] = KEY) -> DataFrame:

@@ -281,6 +281,8 @@ def start_expiring_sketches(
 
 def alive_after(published: Published, final_batch: int, rule: IdleRule) -> DataFrame:
     """Keys alive after batch ``final_batch``: latest row per key, not deleted, not idle too long."""
-    latest = tables.latest_per_key(published.batches(), KEY)
+    # One micro-batch may emit a key several times, once per file.
+    rows = published.batches().withColumn("_order", F.struct(tables.BATCH_COL, "last_batch"))
+    latest = tables.latest_per_key(rows, KEY, "_order", keep_order_col=False)
     return latest.where(~F.col("deleted") & (F.lit(final_batch) - F.col("last_batch") <= rule.alive_batches))
 

@@ -27,7 +27,7 @@ def stream_log_lines(
     if fmt == "parquet":
         return reader.schema(schemas.LOG_LINES).parquet(landing)
     if fmt == "text":
-        lines = with_file_columns(reader.text(landing))
+        lines = with_file_columns(reader.text(landing, lineSep="\n"))
         return lines.select(
             F.lit(None).cast("bigint").alias("line_id"),
             "file_name",

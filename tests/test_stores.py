@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickflow.functions.time import wall_clock
 from clickflow.plans import daily
 from clickflow.session import new_work_path
-from clickflow.sources.logs import table_path
+from clickflow.sources.logs import read_log_files, table_path
 from tests.conftest import rows_of, tables_dir
 
 
@@ -48,3 +48,19 @@ def test_merge_redoes_files_of_an_unfinished_merge(spark):
     late_files.distinct().withColumn("merge_id", F.lit("unfinished")).write.mode("append").parquet(store.files_path)
     assert store.merge(lines) > 0
     assert rows_of(store.read()) == rows_of(daily.rollup_late_data_merge(spark, folder))
+
+
+def test_merges_keep_hours_far_outside_the_calendar(spark):
+    def line(name, ms):
+        return (name, f"{ms}\tDirect\tpurchase\t\tVisitor-1\tPage-1\tBrand,Thing")
+
+    store = daily.HourlyRollupStore(spark, new_work_path(spark, "t-hourly"))
+    for name, ms in (("a", 10**17), ("b", 2 * 10**17), ("c", 10**17)):
+        assert store.merge(spark.createDataFrame([line(name, ms)], "file_name string, value string")) == 1
+    assert sorted(r["purchase_count"] for r in store.read().collect()) == [1, 2]
+
+
+def test_lines_with_carriage_returns_survive_files(spark, tmp_path):
+    values = ["a\rb", "ends\r", "plain"]
+    spark.createDataFrame([(v,) for v in values], "value string").write.text(str(tmp_path / "logs"))
+    assert sorted(r["value"] for r in read_log_files(spark, str(tmp_path / "logs")).collect()) == sorted(values)
