@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.chunks import Chunks, Ragged, chunks_of, ship_file, shipped_file, spread
+from clickflow.llm.chunks import Chunks, Ragged, chunks_of, shipped_file, spread
 from clickflow.llm.frames import document_rows
 from clickflow.llm.lexicon import compile_lexicon, look_up
 from clickflow.llm.words import text_blocks
@@ -28,6 +30,8 @@ from clickflow.session import ship_package
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Chunks in the lexicon; a bound on what is sent to each executor.
 LEXICON_WORDS = 1 << 16
+# Longer chunks stay out of the lexicon and are merged where they occur.
+LEXICON_BYTES = 64
 BLOCK_BYTES = 16 << 20
 _NO_RANK = np.int64(2**62)
 
@@ -147,13 +151,13 @@ class Encoder:
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in text_blocks(batches, BLOCK_BYTES):
         found = chunks_of(table["text"].combine_chunks())
-        counts = np.bincount(found.codes, minlength=len(found.chunks))
-        for i in range(0, len(counts), 1 << 16):
-            yield pa.RecordBatch.from_arrays([found.chunks[i : i + (1 << 16)].cast(pa.string()), pa.array(counts[i : i + (1 << 16)])], ["chunk", "n"])
+        counts = pa.table({"chunk": found.chunks, "n": np.bincount(found.codes, minlength=len(found.chunks))})
+        short = counts.filter(pc.less_equal(pc.binary_length(counts["chunk"]), LEXICON_BYTES))
+        yield from short.cast(pa.schema({"chunk": pa.string(), "n": pa.int64()})).to_batches(max_chunksize=1 << 16)
 
 
 def frequent_chunks(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent chunks of column ``text``, counted over every text; ties go to the smaller chunk."""
+    """The ``most`` frequent chunks of column ``text`` up to :data:`LEXICON_BYTES`, counted over every text; ties go to the smaller chunk."""
     counts = texts.mapInArrow(_counts, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
     return [r["chunk"] for r in counts.orderBy(F.desc("n"), "chunk").limit(most).collect()]
 
@@ -201,5 +205,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     rows = document_rows(docs, id_col, text_col).select("doc_id", "text")
     folder = tempfile.mkdtemp(prefix="lexicon-")
     write_tables(folder, tokenizer, frequent_chunks(rows.select("text"), lexicon_words))
-    spark.sparkContext.addFile(os.path.realpath(folder), recursive=True)
-    return rows.mapInArrow(_coding(os.path.basename(folder)), "doc_id long, n_tokens long, ids binary, decoded string")
+    # Clusters take no plain folders; an archive is unpacked once on every executor.
+    archive = shutil.make_archive(os.path.realpath(folder), "zip", folder)
+    spark.sparkContext.addArchive(archive)
+    return rows.mapInArrow(_coding(os.path.basename(archive)), "doc_id long, n_tokens long, ids binary, decoded string")
