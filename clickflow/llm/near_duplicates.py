@@ -156,19 +156,23 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = spark.read.parquet(path)
 
     buckets = buckets.select("bucket", "node")
-    links, found, turn = None, None, 0
+    found, turn = None, 0
     while True:
         # Each round ranks nodes anew, so that every bucket gets another leader.
         placed = buckets.withColumn("component", F.col("node"))
         if found is not None:
             placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            # A bucket that lies within one component has nothing left to compare, now or later.
+            unfinished = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+            placed = saved(placed.join(unfinished, "bucket"))
+            buckets = placed.select("bucket", "node")
         leaders = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "component")).alias("leader"))
         pairs = placed.join(leaders, "bucket").where("component != leader.component")
         new = saved(_links(pairs.select(F.col("node").alias("member"), F.col("leader.node").alias("leader")).distinct(), texts, least))
         if turn and new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        found, turn = components(links), turn + 1
+        # Components found before stand for all links that made them.
+        found, turn = components(new if found is None else new.union(found)), turn + 1
     classes = signed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = classes.groupBy("component").agg(F.min(F.struct("key", "version", "doc_id")).alias("least"))
     same = (F.col("key") == F.col("least.key")) & (F.col("version") == F.col("least.version"))
