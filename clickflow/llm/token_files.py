@@ -31,6 +31,8 @@ RANK_STEP = 512
 LEVELS = 4
 # Chunks that are tokenized in one call.
 JOINED = 1 << 12
+# Texts given to the library at once; its results take far more memory than the ids.
+BATCH = 16
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("marks", pa.binary()), ("ranks", pa.binary())])
 _SEGMENT = "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, levels array<struct<chunks: binary, marks: binary, ranks: binary>>"
@@ -104,8 +106,9 @@ class LibraryEncoder:
         # Byte-level tokens have one character for each byte.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        batches = (texts[i : i + BATCH] for i in range(0, len(texts), BATCH))
+        return [np.array(e.ids, np.int64) for batch in batches for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
     def chunk_tokens(self, chunks: pa.Array) -> Ragged:
         """Tokens of each chunk. Plain words are encoded many at a time and told apart by their bytes."""
@@ -116,12 +119,12 @@ class LibraryEncoder:
         words, others = chunks.filter(pa.array(plain)), chunks.filter(pa.array(~plain)).to_pylist()
         values, ends = [np.empty(0, np.int64)], pc.binary_length(words).to_numpy().cumsum()
         listed = words.to_pylist()
-        values += [np.array(x, np.int64) for x in self._ids(["".join(listed[i : i + JOINED]) for i in range(0, len(listed), JOINED)])]
+        values += self._ids(["".join(listed[i : i + JOINED]) for i in range(0, len(listed), JOINED)])
         values = np.concatenate(values)
         bounds = np.append(0, np.searchsorted(self.sizes[values].cumsum(), ends) + 1)
         rest = self._ids(others)
         lengths = np.array([len(x) for x in rest], np.int64)
-        both = Ragged(np.append(values, np.array([i for x in rest for i in x], np.int64)), np.append(bounds, len(values) + lengths.cumsum()))
+        both = Ragged(np.concatenate([values, *rest]), np.append(bounds, len(values) + lengths.cumsum()))
         place = np.empty(len(chunks), np.int64)
         place[plain], place[~plain] = np.arange(len(words)), len(words) + np.arange(len(others))
         return both.take(place)
