@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.chunks import Chunks, Ragged, chunks_of, shipped_file, spread
-from clickflow.llm.frames import document_rows
+from clickflow.llm.frames import document_rows, saved
 from clickflow.llm.lexicon import compile_lexicon, look_up
 from clickflow.llm.words import text_blocks
 from clickflow.session import ship_package
@@ -157,9 +157,18 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_chunks(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` frequent chunks of column ``text`` up to :data:`LEXICON_BYTES`, counted over every text; ties go to the smaller chunk."""
-    counts = texts.mapInArrow(_counts, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-    return [r["chunk"] for r in counts.orderBy(F.desc("n"), "chunk").limit(most).collect()]
+    """Up to ``most`` of the most frequent chunks of column ``text`` that have at most :data:`LEXICON_BYTES`, counted over every text.
+
+    Chunks of about the same frequency are taken or left together, so no more than ``most`` rows ever reach the driver.
+    """
+    counts = texts.mapInArrow(_counts, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = saved(counts.withColumn("level", F.floor(8 * F.log2("n"))))
+    room, least = most, None
+    for level, number in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        if number > room:
+            break
+        room, least = room - number, level
+    return [r["chunk"] for r in counts.where(F.col("level") >= least).select("chunk").collect()] if least is not None else []
 
 
 def write_tables(path: str, tokenizer: str, chunks: list[str]) -> None:
