@@ -7,9 +7,10 @@ its next arrival is later than every register holds. Two texts agree in a
 register with the probability of their probability Jaccard similarity.
 
 Documents that agree in a band of registers meet in a bucket. There they are
-compared with one leader, not with each other, so a bucket costs as many
-comparisons as it has members. Further rounds with other leaders compare what
-is not connected yet, until a round finds no new link.
+first compared with one leader, then with another; this connects large groups
+of copies at the cost of one comparison per member. What a bucket still holds of
+different components is then compared text by text, so any two texts that share
+a bucket end up connected or compared.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.components import components
@@ -34,6 +35,10 @@ REGISTERS = BANDS * BAND_SIZE
 BLOCK_BYTES = 8 << 20
 # A leader with very many members is compared with them in this many groups.
 LANES = 64
+# Rounds with leaders, before the texts left in a bucket are compared with each other.
+LEADER_ROUNDS = 2
+# Texts of a bucket are compared in cells: two groups of about so many texts and bytes at most.
+CELL_TEXTS, CELL_BYTES = 256, 2 << 20
 # Bits of an element's hash inside one text.
 HASH_BITS = 44
 
@@ -131,6 +136,102 @@ def _links(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return rows.select("member", "leader", "text").mapInArrow(_verify(least), "a long, b long")
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a task, sorted by ``cell``, in tables of whole cells."""
+    held = None
+    for table in text_blocks(batches, BLOCK_BYTES):
+        table = pa.concat_tables([held, table]).combine_chunks() if held is not None else table
+        cell = table["cell"].to_numpy()
+        last = int(np.argmax(cell == cell[-1]))
+        if last:
+            yield table.slice(0, last).combine_chunks()
+        held = table.slice(last)
+    if held is not None:
+        yield held.combine_chunks()
+
+
+def _compare_all(least: float):
+    """Task function over rows sorted by cell: links that connect what is alike between the ``left`` and the ``right`` texts of each cell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _cells(batches):
+            elements, _ = shingles(words_of(table["text"].combine_chunks()))
+            bounds = np.searchsorted(elements, np.arange(len(table) + 1, dtype=np.uint64) << np.uint64(HASH_BITS))
+            sizes = np.diff(bounds)
+            distinct, codes = np.unique(elements & np.uint64((1 << HASH_BITS) - 1), return_inverse=True)
+            own = np.zeros(len(distinct), np.int32)
+            cell, node, component = (table[c].to_numpy() for c in ("cell", "node", "component"))
+            component = component.copy()
+            left, right = (table[c].to_numpy() for c in ("left", "right"))
+            ends = np.append(np.flatnonzero(cell[1:] != cell[:-1]) + 1, len(cell))
+            links = []
+            for start, end in zip(np.append(0, ends[:-1]), ends):
+                rights = start + np.flatnonzero(right[start:end])
+                places = np.append(0, np.cumsum(sizes[rights]))
+                values = codes[spread(bounds[rights], sizes[rights])]
+                for i in start + np.flatnonzero(left[start:end]):
+                    # Rows on both sides are compared with later ones only; those on the left alone come first.
+                    k = np.searchsorted(rights, i, "right")
+                    others = rights[k:]
+                    if not (component[others] != component[i]).any():
+                        continue
+                    mine = codes[bounds[i] : bounds[i + 1]]
+                    own[mine] = 1
+                    common = np.add.reduceat(own[values[places[k] :]], places[k:-1] - places[k])
+                    own[mine] = 0
+                    alike = others[common >= least * (sizes[others] + sizes[i] - common)]
+                    for j in alike[component[alike] != component[i]]:
+                        # One link for each component that is joined is enough.
+                        if component[j] != component[i]:
+                            links.append((node[i], node[j]))
+                            component[component == component[j]] = component[i]
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return run
+
+
+def _links_within(buckets: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between the components of each bucket, from comparing all its texts that are not in one component.
+
+    ``buckets`` has ``bucket``, ``node``, ``size`` (bytes of the text) and
+    ``component``. The members outside a bucket's largest component are dealt
+    into groups, and so is that component. Each group of the former meets every
+    group, in a cell of its own; the largest component is not compared with itself.
+    """
+    parts = buckets.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.expr("bit_xor(xxhash64(node))").alias("members"))
+    whole = parts.groupBy("bucket").agg(F.max(F.struct("n", "size", "component")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"), F.expr("bit_xor(members)").alias("members"))
+    whole = whole.where("n > main.n")
+
+    def groups(n: Column, size: Column) -> Column:
+        return F.greatest(F.ceil(n / CELL_TEXTS), F.ceil(size / CELL_BYTES), F.lit(1)).cast("int")
+
+    # Buckets with the same members are compared once.
+    whole = whole.groupBy("n", "members").agg(F.min(F.struct("bucket", "main", "size")).alias("b")).select(
+        F.col("b.bucket").alias("bucket"), F.col("b.main.component").alias("main"),
+        groups(F.col("n") - F.col("b.main.n"), F.col("b.size") - F.col("b.main.size")).alias("others"),
+        groups(F.col("b.main.n"), F.col("b.main.size")).alias("mains"),
+    )
+    dealt = F.xxhash64("node", F.lit("group"))
+    group = F.when(F.col("component") == F.col("main"), F.col("others") + F.pmod(dealt, F.col("mains"))).otherwise(F.pmod(dealt, F.col("others"))).cast("int")
+    rows = buckets.join(whole, "bucket").withColumn("group", group)
+    meets = F.transform(F.sequence(F.lit(0), F.col("others") + F.col("mains") - 1), lambda g: F.struct(F.least(g, "group").alias("x"), F.greatest(g, "group").alias("y")))
+    rows = rows.withColumn("at", F.explode(F.filter(meets, lambda c: c["x"] < F.col("others"))))
+    rows = rows.select(
+        F.xxhash64("bucket", "at.x", "at.y").alias("cell"), "node", "component",
+        (F.col("group") == F.col("at.x")).alias("left"), (F.col("group") == F.col("at.y")).alias("right"),
+    )
+    rows = rows.join(texts, "node").repartition("cell").sortWithinPartitions("cell", "right")
+    return rows.select("cell", "node", "component", "left", "right", "text").mapInArrow(_compare_all(least), "a long, b long")
+
+
+def _unfinished(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """``buckets`` with the ``component`` of each node, without those that lie within one: they have nothing left to compare."""
+    placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    unfinished = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    return saved(placed.join(unfinished, "bucket"))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """The class of every document: documents linked by a similarity of at least ``least``, directly or through others.
 
@@ -155,24 +256,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows.select("key", "version", "text").join(wanted, ["key", "version"]).dropDuplicates(["node"]).select("node", "text").write.parquet(path)
     texts = spark.read.parquet(path)
 
-    buckets = buckets.select("bucket", "node")
-    found, turn = None, 0
-    while True:
+    buckets = buckets.join(texts.select("node", F.octet_length("text").cast("long").alias("size")), "node").select("bucket", "node", "size")
+    placed, found = buckets.withColumn("component", F.col("node")), None
+    for turn in range(LEADER_ROUNDS):
         # Each round ranks nodes anew, so that every bucket gets another leader.
-        placed = buckets.withColumn("component", F.col("node"))
-        if found is not None:
-            placed = buckets.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-            # A bucket that lies within one component has nothing left to compare, now or later.
-            unfinished = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-            placed = saved(placed.join(unfinished, "bucket"))
-            buckets = placed.select("bucket", "node")
         leaders = placed.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("rank"), "node", "component")).alias("leader"))
-        pairs = placed.join(leaders, "bucket").where("component != leader.component")
-        new = saved(_links(pairs.select(F.col("node").alias("member"), F.col("leader.node").alias("leader")).distinct(), texts, least))
-        if turn and new.isEmpty():
-            break
+        led = placed.join(leaders, "bucket").where("node != leader.node")
+        pairs = led.where("component != leader.component").select(F.col("node").alias("member"), F.col("leader.node").alias("leader"))
+        new = _links(pairs.distinct(), texts, least)
         # Components found before stand for all links that made them.
-        found, turn = components(new if found is None else new.union(found)), turn + 1
+        found = components(new if found is None else new.union(found))
+        # A leader has met its whole bucket, so the bucket goes on without it.
+        placed = _unfinished(led.select("bucket", "node", "size"), found)
+    found = components(_links_within(placed, texts, least).union(found))
     classes = signed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = classes.groupBy("component").agg(F.min(F.struct("key", "version", "doc_id")).alias("least"))
     same = (F.col("key") == F.col("least.key")) & (F.col("version") == F.col("least.version"))

@@ -66,6 +66,23 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert sorted(r["class_id"] for r in found if r["first"]) == sorted({r["class_id"] for r in found})
 
 
+def test_pairs_among_many_pages_of_one_template(spark, monkeypatch):
+    """Pages of one template share buckets without being alike enough; those that have a partner must still find it."""
+    rng = random.Random(4)
+    template, pages = prose(rng, 255).split(" "), []
+    for page in range(300):
+        own = [f"own{page}x{k}" for k in range(45)]
+        pages.append(" ".join(template + own))
+        if page % 5 == 0:
+            pages.append(" ".join(template + own[:20] + [f"other{page}x{k}" for k in range(25)]))
+    docs = frame(spark, list(enumerate(pages)))
+    expected = expected_classes(docs)
+    assert len({c for _, c in expected}) == 300
+    assert classes(near.near_duplicate_classes(docs)) == expected
+    monkeypatch.setattr(near, "CELL_TEXTS", 40)
+    assert classes(near.near_duplicate_classes(docs)) == expected
+
+
 def test_a_chain_of_edits_is_one_class(spark):
     rng = random.Random(2)
     texts = [prose(rng, 400)]
