@@ -1,10 +1,11 @@
 """Classes of near-duplicate documents, by ProbMinHash signatures, banding and verification.
 
-Every group of five words is an element that weighs as often as it occurs. Each
-element sends arrivals of a Poisson process, whose rate is its weight, to random
-registers; a register keeps the element that came first. An element stops once
-its next arrival is later than every register holds. Two texts agree in a
-register with the probability of their probability Jaccard similarity.
+Every group of five words is an element. Each element sends arrivals of a Poisson
+process, whose rate is its weight, to random registers; a register keeps the
+element that came first. An element stops once its next arrival is later than
+every register holds. All elements weigh the same, however often a text repeats
+them, so two texts agree in a register with the probability of the Jaccard
+similarity of their sets, which is also what is verified.
 
 Documents that agree in a band of registers meet in a bucket. There they are
 first compared with one leader, then with another; this connects large groups
@@ -88,7 +89,8 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, texts: int) -> np.n
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in text_blocks(batches, BLOCK_BYTES):
         words = words_of(table["text"].combine_chunks())
-        registers = prob_min_hash(*shingles(words), len(table))
+        elements, _ = shingles(words)
+        registers = prob_min_hash(elements, np.ones(len(elements)), len(table))
         bands = np.full((len(table), BANDS), np.arange(BANDS), np.uint64)
         for k in range(BAND_SIZE):
             bands = mix(bands + registers[:, k::BAND_SIZE])

@@ -83,6 +83,15 @@ def test_pairs_among_many_pages_of_one_template(spark, monkeypatch):
     assert classes(near.near_duplicate_classes(docs)) == expected
 
 
+def test_repeated_words_do_not_hide_a_copy(spark):
+    """Similarity is that of sets, so a long run of separators changes it little."""
+    rng = random.Random(5)
+    texts = [prose(rng, 300) for _ in range(12)]
+    docs = frame(spark, list(enumerate(texts + [t + " -" * 900 for t in texts])))
+    assert classes(near.near_duplicate_classes(docs)) == expected_classes(docs)
+    assert {c for _, c in expected_classes(docs)} == set(range(12))
+
+
 def test_a_chain_of_edits_is_one_class(spark):
     rng = random.Random(2)
     texts = [prose(rng, 400)]
