@@ -70,7 +70,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts that tell poor text, and a verdict that also weighs its words against those of trusted documents."""
     docs = documents(spark, tables_dir)
     trusted = labels(spark, tables_dir).where("quality = 1")
-    return rules.judged(docs, rules.log_ratios(docs, trusted, "doc_id", "text"))
+    ratios, least = rules.fitted(docs, trusted)
+    return rules.judged(docs, ratios, least=least)
 
 
 def site_rows(docs: DataFrame) -> DataFrame:
