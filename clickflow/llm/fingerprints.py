@@ -2,7 +2,9 @@
 
 Common words of the language act as anchors. Each anchor and the next few
 content words behind it form a signature, so the fingerprint follows the prose
-and skips menus, tables and lists. Fingerprints are sets of signatures and are
+and skips short menus, tables and lists. Long runs without a common word (long
+lists, code, other languages) have anchors chosen by the hashes of their words,
+so that no large part of a text goes unseen. Fingerprints are sets of signatures and are
 compared by Jaccard similarity; sets whose lengths alone rule out a wanted
 similarity are not compared at all.
 """
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.frames import document_rows, numbers, parts_for, text_bytes
-from clickflow.llm.words import mix, text_blocks, words_of
+from clickflow.llm.words import Words, mix, text_blocks, words_of
 from clickflow.session import ship_package
 
 # Common words of English, German, French and Spanish.
@@ -31,6 +33,8 @@ ANCHORS = (
 ).split()
 # Content words in a signature.
 CHAIN = 2
+# So many content words in a row are a long run.
+LONG_RUN = 16
 # Bits kept per signature; in a set of thousands hardly two agree by chance.
 BITS = 24
 BLOCK_BYTES = 8 << 20
@@ -40,6 +44,23 @@ _SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _ANCHORS = np.sort(words_of(pa.array(ANCHORS), _SEPARATORS).hashes)
 
 
+def _further_anchors(words: Words, anchor: np.ndarray) -> np.ndarray:
+    """Places of content words that serve as anchors: in long runs of them, and in texts without a common word.
+
+    They have the smallest hash of three content words in a row. So any three hold
+    one, and signatures leave out no word.
+    """
+    text_of = words.text_of()
+    run = np.cumsum(anchor | np.append(True, text_of[1:] != text_of[:-1]))
+    bare = ~np.isin(text_of, text_of[anchor]) | (np.bincount(run[~anchor], minlength=len(run) + 1)[run] >= LONG_RUN)
+    at = np.flatnonzero(~anchor & bare)
+    own = np.pad(words.hashes[at], 2, constant_values=np.iinfo(np.uint64).max)
+    runs, here = np.pad(run[at], 2, constant_values=-1), slice(2, len(at) + 2)
+    # Whether each word is no larger than its neighbour at a distance; those of another run do not count.
+    least = {k: (runs[here] != runs[2 + k : len(at) + 2 + k]) | (own[here] <= own[2 + k : len(at) + 2 + k]) for k in (-2, -1, 1, 2)}
+    return at[(least[-1] & least[-2]) | (least[-1] & least[1]) | (least[1] & least[2])]
+
+
 def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Sorted signatures of all texts in one array, and the place where each text's begin.
 
@@ -52,11 +73,11 @@ def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     content = np.append(hashes[~anchor], np.zeros(CHAIN, np.uint64))
     content_text = np.append(text_of[~anchor], np.full(CHAIN, -1))
     filled = np.flatnonzero(np.diff(words.bounds))
-    at = np.flatnonzero(anchor)
+    at = np.append(np.flatnonzero(anchor), _further_anchors(words, anchor) if len(hashes) else np.empty(0, np.int64))
     before = np.append(0, np.cumsum(~anchor))
     owner = np.append(text_of[at], filled)
     value = np.append(hashes[at], np.ones(len(filled), np.uint64))
-    following = np.append(before[at], before[words.bounds[filled]])
+    following = np.append(before[at + 1], before[words.bounds[filled]])
     for k in range(CHAIN):
         same = content_text[following + k] == owner
         value = mix(value + np.where(same, content[following + k], np.uint64(k)))

@@ -45,6 +45,19 @@ def test_short_sets_are_not_compared_with_long_ones():
     assert fingerprints.likeness(a, b, 0.9).tolist() == [1, 0, 1]
 
 
+def test_texts_without_common_words_are_covered_as_a_whole():
+    items = [f"item{i}" for i in range(60)]
+    prose = "the cat sat on the mat and the dog lay by the door of the house"
+    for before in ("", prose + " "):
+        changed = [before + " ".join(items[:i] + ["changed"] + items[i + 1 :]) for i in range(60)]
+        found = fingerprints.signatures(pa.array([before + " ".join(items), *changed, before + " ".join(items)]))
+        codes = fingerprints.encoded(found)
+        assert codes[0] == codes[-1] and len(set(codes)) == 61
+    half = fingerprints.signatures(pa.array([" ".join(items[:30] + [f"new{i}" for i in range(30)])]))
+    assert 0.2 < fingerprints.likeness(fingerprints.signatures(pa.array([" ".join(items)])), half)[0] < 0.5
+    assert len(set(fingerprints.encoded(fingerprints.signatures(pa.array(["x y z", "x y w", "x y"]))))) == 3
+
+
 def test_one_row_and_none(spark):
     assert fingerprints.fingerprints_with_next(frame(spark, [])).count() == 0
     only = fingerprints.fingerprints_with_next(frame(spark, [(1, "abcdef")])).first()
