@@ -7,6 +7,7 @@ merged exactly, all of a block side by side.
 
 from __future__ import annotations
 
+import atexit
 import json
 import os
 import shutil
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.chunks import Chunks, Ragged, chunks_of, shipped_file, spread
+from clickflow.llm.chunks import Chunks, Ragged, chunks_of, encode_block, shipped_file
 from clickflow.llm.frames import document_rows, saved
 from clickflow.llm.lexicon import compile_lexicon, look_up
 from clickflow.llm.words import text_blocks
@@ -32,7 +33,10 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 LEXICON_WORDS = 1 << 16
 # Longer chunks stay out of the lexicon and are merged where they occur.
 LEXICON_BYTES = 64
-BLOCK_BYTES = 16 << 20
+# Text that a task holds at once, next to a few times as much in working arrays.
+BLOCK_BYTES = 4 << 20
+# Tokens that are decoded at once.
+DECODED = 1 << 18
 _NO_RANK = np.int64(2**62)
 
 
@@ -123,6 +127,8 @@ class Encoder:
     def __init__(self, path: str) -> None:
         names = np.load(path + "/names.npy") if os.path.isdir(path) else None
         self.tables = {n: np.load(f"{path}/{n}.npy", mmap_mode="r") for n in names.tolist()}
+        bounds = np.ascontiguousarray(self.tables["token_bounds"], np.int64)
+        self.token_bytes = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(self.tables["token_bytes"])])
 
     def chunk_tokens(self, chunks: pa.Array) -> Ragged:
         data = np.frombuffer(chunks.buffers()[2] or b"", np.uint8)
@@ -137,15 +143,15 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         found: Chunks = chunks_of(texts)
-        return self.chunk_tokens(found.chunks).take(found.codes).merged(found.bounds) if len(texts) else Ragged(np.empty(0, np.int64), np.zeros(1, np.int64))
+        return self.chunk_tokens(found.chunks).take(found.codes).merged(found.bounds)
 
     def decode(self, tokens: Ragged) -> list[str]:
         """The text of each row; bytes that are not UTF-8 become replacement characters."""
-        bounds = self.tables["token_bounds"]
-        sizes = np.diff(bounds)[tokens.values]
-        data = self.tables["token_bytes"][spread(bounds[tokens.values], sizes)].tobytes()
-        ends = np.append(0, np.cumsum(sizes))[tokens.bounds]
-        return [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+        return [self._bytes_of(tokens.values[a:b]).decode("utf-8", "replace") for a, b in zip(tokens.bounds[:-1], tokens.bounds[1:])]
+
+    def _bytes_of(self, ids: np.ndarray) -> bytes:
+        parts = [self.token_bytes.take(pa.array(ids[i : i + DECODED])) for i in range(0, len(ids), DECODED)]
+        return b"".join(memoryview(p.buffers()[2])[: int(np.frombuffer(p.buffers()[1], np.int64)[len(p)])] for p in parts)
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +197,8 @@ def _coding(name: str):
             _encoders[name] = Encoder(shipped_file(name))
         encoder = _encoders[name]
         for table in text_blocks(batches, BLOCK_BYTES):
-            tokens = encoder.encode(table["text"].combine_chunks())
-            ids = tokens.values.astype("<u4").tobytes()
+            tokens = encode_block(encoder, table["text"].combine_chunks(), BLOCK_BYTES)
+            ids = tokens.values.tobytes()
             ids = [ids[4 * a : 4 * b] for a, b in zip(tokens.bounds[:-1], tokens.bounds[1:])]
             columns = [table["doc_id"].combine_chunks(), pa.array(np.diff(tokens.bounds)), pa.array(ids, pa.binary()), pa.array(encoder.decode(tokens), pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])
@@ -212,9 +218,13 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     spark = docs.sparkSession
     ship_package(spark)
     rows = document_rows(docs, id_col, text_col).select("doc_id", "text")
+    # The driver serves the files for as long as executors may join.
     folder = tempfile.mkdtemp(prefix="lexicon-")
-    write_tables(folder, tokenizer, frequent_chunks(rows.select("text"), lexicon_words))
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    tables = f"{folder}/tables"
+    os.mkdir(tables)
+    write_tables(tables, tokenizer, frequent_chunks(rows.select("text"), lexicon_words))
     # Clusters take no plain folders; an archive is unpacked once on every executor.
-    archive = shutil.make_archive(os.path.realpath(folder), "zip", folder)
+    archive = shutil.make_archive(f"{os.path.realpath(folder)}/{os.path.basename(folder)}", "zip", tables)
     spark.sparkContext.addArchive(archive)
     return rows.mapInArrow(_coding(os.path.basename(archive)), "doc_id long, n_tokens long, ids binary, decoded string")

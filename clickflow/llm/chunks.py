@@ -1,23 +1,26 @@
 """Texts as distinct chunks, so that each is tokenized once per block.
 
-A chunk is a word with the space before it and all signs attached to it.
-Byte-level BPE with the usual split pattern never joins text across such a
-border, so the tokens of a text are those of its chunks in order.
+A chunk is a run of white space with all signs up to the next one. Byte-level
+BPE with the usual split pattern never joins a word to the white space behind
+it, so the tokens of a text are those of its chunks in order.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-# A space between other white space, or behind it at the end, belongs to a longer run.
-_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}] ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
+_WHITE = np.zeros(256, bool)
+_WHITE[[0x20, *range(0x09, 0x0E)]] = True
+# Rules differ on whether the separators U+001C to U+001F are white space, so no chunk starts at one or right behind it.
+_PERHAPS_WHITE = _WHITE.copy()
+_PERHAPS_WHITE[0x1C:0x20] = True
 
 
 @dataclass
@@ -29,31 +32,56 @@ class Chunks:
     bounds: np.ndarray
 
 
+def chunk_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text where white space follows something else.
+
+    White space outside ASCII begins with the bytes C2, E1, E2 or E3; behind a
+    character that does, there is no start.
+    """
+    at = np.flatnonzero(_WHITE[data[1:]] & ~_PERHAPS_WHITE[data[:-1]]) + 1
+    wide = data[at - 1] >= 0x80
+    lead = (data[np.maximum(at - 2, 0)] == 0xC2) | ((data[np.maximum(at - 3, 0)] >= 0xE1) & (data[np.maximum(at - 3, 0)] <= 0xE3))
+    return at[~(wide & lead)]
+
+
+def text_data(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a large string array without nulls, and where each text begins in them."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    first, last = int(offsets[0]), int(offsets[-1])
+    return (np.frombuffer(data, np.uint8)[first:last] if last > first else np.empty(0, np.uint8)), offsets - first
+
+
 def chunks_of(texts: pa.Array) -> Chunks:
-    """Cut texts (no nulls) before every single space; a text with longer runs of white space stays whole."""
-    texts = texts.cast(pa.large_string())
-    if not len(texts):
-        return Chunks(texts, np.empty(0, np.int64), np.zeros(1, np.int64))
-    lists = pc.split_pattern(texts, " ")
-    offsets = lists.offsets.to_numpy()
-    values = lists.flatten()
-    offsets = offsets - offsets[0]
-    whole = pc.match_substring_regex(texts, _RUN)
-    first = pc.if_else(whole, texts, values.take(pa.array(offsets[:-1])))
-    sizes = np.where(whole.to_numpy(zero_copy_only=False), 1, np.diff(offsets))
-    later = np.ones(len(values), bool)
-    later[offsets[:-1]] = False
-    later &= np.repeat(sizes == np.diff(offsets), np.diff(offsets))
-    rest = values.filter(pa.array(later)).dictionary_encode()
-    first = first.dictionary_encode()
-    bounds = np.append(0, np.cumsum(sizes))
-    codes = np.empty(bounds[-1], np.int64)
-    start = np.zeros(len(codes), bool)
-    start[bounds[:-1]] = True
-    codes[~start] = rest.indices.to_numpy()
-    codes[start] = first.indices.to_numpy() + len(rest.dictionary)
-    spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), rest.dictionary, pa.scalar(" ", pa.large_string()))
-    return Chunks(pa.concat_arrays([spaced, first.dictionary]), codes, bounds)
+    """Cut texts (no nulls) into chunks; an empty text has none."""
+    data, offsets = text_data(texts.cast(pa.large_string()))
+    new = np.zeros(len(data) + 1, bool)
+    new[offsets] = True
+    new[chunk_starts(data)] = True
+    new[-1] = False
+    starts = np.flatnonzero(new)
+    ends = np.append(starts, len(data))
+    every = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
+    return Chunks(every.dictionary, every.indices.to_numpy(), np.searchsorted(starts, offsets))
+
+
+def slices_of(text: pa.Array, size: int) -> Iterator[pa.Array]:
+    """One long text in pieces of about ``size`` bytes that start with chunks."""
+    data, _ = text_data(text.cast(pa.large_string()))
+    begin = 0
+    while len(data) - begin > size:
+        # Without white space in sight the piece grows until there is some.
+        reach, cuts = size, np.empty(0, np.int64)
+        while not len(cuts) and begin + reach < len(data):
+            cuts = chunk_starts(data[begin + reach - size : begin + reach])
+            cuts = cuts[cuts > 3]
+            reach += size
+        if not len(cuts):
+            break
+        end = begin + reach - 2 * size + int(cuts[-1])
+        yield pa.array([data[begin:end].tobytes().decode()], pa.large_string())
+        begin = end
+    yield pa.array([data[begin:].tobytes().decode()], pa.large_string())
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,6 +106,15 @@ class Ragged:
         return Ragged(self.values, self.bounds[bounds])
 
 
+def encode_block(encoder, texts: pa.Array, size: int) -> Ragged:
+    """Tokens of each text, as unsigned 32-bit integers. A text longer than ``size`` bytes, alone in its block, is encoded in slices."""
+    if len(texts) != 1 or texts.nbytes <= size:
+        tokens = encoder.encode(texts)
+        return Ragged(tokens.values.astype("<u4"), tokens.bounds)
+    values = np.concatenate([encoder.encode(piece).values.astype("<u4") for piece in slices_of(texts, size)])
+    return Ragged(values, np.array([0, len(values)]))
+
+
 def ship_file(spark: SparkSession, path: str) -> str:
     """Send a file of the driver to all executors; tasks find it by the name returned."""
     path = os.path.realpath(path)

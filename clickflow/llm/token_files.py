@@ -21,18 +21,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickflow.llm.chunks import Ragged, chunks_of, ship_file, shipped_file
+from clickflow.llm.chunks import Ragged, chunks_of, encode_block, ship_file, shipped_file
 from clickflow.llm.frames import document_rows, parts_for, text_bytes
 from clickflow.llm.words import text_blocks
 from clickflow.session import ship_package
 
-BLOCK_BYTES = 16 << 20
+# Text in a segment, which is also what a task holds at once.
+BLOCK_BYTES = 4 << 20
+# Text in a file.
+FILE_BYTES = 64 << 20
 RANK_STEP = 512
 LEVELS = 4
 # Chunks that are tokenized in one call.
 JOINED = 1 << 12
 # Texts given to the library at once; its results take far more memory than the ids.
 BATCH = 16
+# Chunks of up to so many bytes, and how many of them, whose ids a worker keeps from block to block.
+KNOWN_BYTES, KNOWN = 32, 1 << 17
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("marks", pa.binary()), ("ranks", pa.binary())])
 _SEGMENT = "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, levels array<struct<chunks: binary, marks: binary, ranks: binary>>"
@@ -93,7 +98,7 @@ class Codes:
 
 
 class LibraryEncoder:
-    """The tokenizers library, called once per distinct chunk of a block."""
+    """The tokenizers library, called once per distinct chunk that is not known from earlier blocks."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -105,14 +110,29 @@ class LibraryEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level tokens have one character for each byte.
         self.sizes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
+        self.known, self.known_ids = pa.array([], pa.large_string()), Ragged(np.empty(0, np.int64), np.zeros(1, np.int64))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         batches = (texts[i : i + BATCH] for i in range(0, len(texts), BATCH))
         return [np.array(e.ids, np.int64) for batch in batches for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
     def chunk_tokens(self, chunks: pa.Array) -> Ragged:
-        """Tokens of each chunk. Plain words are encoded many at a time and told apart by their bytes."""
-        plain = pc.match_substring_regex(chunks, r"^ [^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$")
+        """Tokens of each chunk."""
+        place = pc.fill_null(pc.index_in(chunks, value_set=self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        chunks = chunks.take(pa.array(new))
+        ids, known = self._library_tokens(chunks), self.known_ids
+        place[new] = len(self.known) + np.arange(len(new))
+        every = Ragged(np.append(known.values, ids.values), np.append(known.bounds, known.bounds[-1] + ids.bounds[1:]))
+        short = np.flatnonzero((pc.binary_length(chunks).to_numpy() <= KNOWN_BYTES))[: KNOWN - len(self.known)]
+        if len(short):
+            self.known_ids = every.take(np.append(np.arange(len(self.known)), len(self.known) + short))
+            self.known = pa.concat_arrays([self.known, chunks.take(pa.array(short))])
+        return every.take(place)
+
+    def _library_tokens(self, chunks: pa.Array) -> Ragged:
+        """Plain words are encoded many at a time and told apart by their bytes."""
+        plain = pc.match_substring_regex(chunks, r"(?s)^ [^\s\x0b\x1c-\x1f\x{85}\p{Z}](.*[^\s\x0b\x1c-\x1f\x{85}\p{Z}])?$")
         for text in self.special:
             plain = pc.and_not(plain, pc.match_substring(chunks, text))
         plain = plain.to_numpy(zero_copy_only=False)
@@ -145,7 +165,7 @@ def _segments(tokenizer: str, end_id: int):
         if tokenizer not in _encoders:
             _encoders[tokenizer] = LibraryEncoder(shipped_file(tokenizer))
         for segment, table in enumerate(text_blocks(batches, BLOCK_BYTES)):
-            tokens = _encoders[tokenizer].encode(table["text"].combine_chunks())
+            tokens = encode_block(_encoders[tokenizer], table["text"].combine_chunks(), BLOCK_BYTES)
             ids = np.insert(tokens.values, tokens.bounds[1:], end_id)
             row = {"part": part, "segment": segment, "n_tokens": len(ids), "doc_ids": table["doc_id"].to_pylist(), "doc_tokens": np.diff(tokens.bounds) + 1, "levels": write_codes(ids)}
             kinds = {"part": pa.int32(), "segment": pa.int32(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "doc_tokens": pa.list_(pa.int64()), "levels": pa.list_(_LEVEL)}
@@ -164,7 +184,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     spark = docs.sparkSession
     ship_package(spark)
     name = ship_file(spark, tokenizer)
-    parts = parts_for(spark, text_bytes(docs, text_col), BLOCK_BYTES)
+    parts = parts_for(spark, text_bytes(docs, text_col), FILE_BYTES)
     rows = document_rows(docs, id_col, text_col).repartitionByRange(parts, "key", "version").sortWithinPartitions("key", "version")
     rows.select("doc_id", "text").mapInArrow(_segments(name, end_id), _SEGMENT).write.parquet(f"{path}/segments")
     stored = spark.read.parquet(f"{path}/segments").select("part", "segment", "n_tokens")

@@ -19,16 +19,34 @@ _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_VALUE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(n, base)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+# Bytes that are hashed at once, whatever the length of texts and words.
+SLICE_BYTES = 1 << 18
+_POWERS, _INVERSE_POWERS = (np.multiply.accumulate(np.append(np.ones(1, np.uint64), np.full(SLICE_BYTES, base))) for base in (_BASE, _BASE_INVERSE))
+
+
+def _word_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each word ``data[starts[i]:ends[i]]``, the sum of its byte values times powers of the base."""
+    found, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = int(np.searchsorted(ends, begin + SLICE_BYTES, "right"))
+        if last == first:
+            # A word longer than a slice is summed up piece by piece.
+            total, shift = np.zeros(1, np.uint64), np.ones(1, np.uint64)
+            for at in range(begin, int(ends[first]), SLICE_BYTES):
+                values = _BYTE_VALUE[data[at : min(at + SLICE_BYTES, int(ends[first]))]]
+                total += shift * (values * _POWERS[: len(values)]).sum(dtype=np.uint64)
+                shift *= _POWERS[SLICE_BYTES]
+            found[first] = total[0]
+            last = first + 1
+        else:
+            piece = data[begin : int(ends[last - 1])]
+            sums = np.zeros(len(piece) + 1, np.uint64)
+            np.cumsum(_BYTE_VALUE[piece] * _POWERS[: len(piece)], out=sums[1:])
+            a, b = starts[first:last] - begin, ends[first:last] - begin
+            found[first:last] = (sums[b] - sums[a]) * _INVERSE_POWERS[a]
+        first = last
+    return found
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,10 +85,7 @@ def words_of(texts: pa.Array, separators: np.ndarray = _SEPARATOR) -> Words:
     starts[cut] = inside[cut]
     ends[cut - 1] = inside[cut - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up, out=sums[1:])
-    return Words(mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets))
+    return Words(mix(_word_sums(data, starts, ends)), np.searchsorted(starts, offsets))
 
 
 def windows_of(hashes: np.ndarray, size: int) -> np.ndarray:
