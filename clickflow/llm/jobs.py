@@ -7,10 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import bpe, fingerprints, lines, mixing, quality, rules, shards, substrings
+from clickflow.llm import benchmarks, bpe, fingerprints, lines, mixing, quality, rules, shards, substrings, whitening
 from clickflow.llm import near_duplicates as near_duplicate
 from clickflow.llm import token_files as tokens
-from clickflow.llm.frames import saved
+from clickflow.llm.frames import document_rows, saved
 from clickflow.session import new_work_path
 from clickflow.sources.logs import table_path
 
@@ -113,3 +113,21 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near-duplicates for every document, named by its smallest id."""
     return near_duplicate.near_duplicate_classes(documents(spark, tables_dir)).select("doc_id", "class_id", "first")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    found = whitening.whitened(spark.read.parquet(table_path(tables_dir, "embeddings")))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words per document, those in passages of benchmark items, and a digest of these items' ids."""
+    docs = documents(spark, tables_dir)
+    found = benchmarks.contamination(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
+    rows = document_rows(docs, "doc_id", "text").select("doc_id", "key", "version", benchmarks.word_number(F.col("text")).alias("n_words"))
+    n_hit, items = F.coalesce(F.size("hit"), F.lit(0)).cast("long"), F.coalesce("items", F.array().cast("array<string>"))
+    return rows.join(found, ["key", "version"], "left").select(
+        "doc_id", "n_words", F.when(F.col("hit").isNull(), F.lit(0).cast("long")).otherwise(n_hit).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), F.col("hit").isNotNull().alias("contaminated"),
+    )
