@@ -18,6 +18,13 @@ SELECT year, month, day, f[2] AS poi_id, f[1] AS nb
 FROM (SELECT *, {_FIELDS} AS f FROM poi_audience_lines) WHERE len(f) >= 2
 """
 
+# DuckDB SQL of each POI's audience per day.
+POI_TOTALS_SQL = f"""
+WITH entries AS (SELECT *, CASE WHEN regexp_full_match(nb, '[0-9]+') THEN TRY_CAST(nb AS INTEGER) END AS n FROM ({POI_AUDIENCE_SQL}))
+SELECT year, month, day, poi_id, CAST(coalesce(sum(n), 0) AS BIGINT) AS audience_total, count(*) AS entry_count, count(*) - count(n) AS unusable_count
+FROM entries GROUP BY year, month, day, poi_id
+"""
+
 # DuckDB SQL of per-day raw and parsed line counts.
 AUDIENCE_LINE_COUNTS_SQL = f"""
 SELECT year, month, day, count(*) AS raw_lines, count(*) FILTER (WHERE len({_FIELDS}) >= 2) AS parsed_rows
@@ -53,6 +60,13 @@ def poi_audience_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aud.parse_audience(_audience(spark, tables_dir, "poi_audience_lines"))
 
 
+def poi_audience_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audience per POI and day, with the entries whose count is not a plain number."""
+    usable = F.when(F.col("nb").rlike(r"^[0-9]+\z"), F.col("nb").try_cast("int"))
+    return poi_audience_parse(spark, tables_dir).groupBy("year", "month", "day", "poi_id").agg(
+        F.coalesce(F.sum(usable), F.lit(0)).alias("audience_total"), F.count(F.lit(1)).alias("entry_count"), F.count_if(usable.isNull()).alias("unusable_count"))
+
+
 def audience_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and parsed line counts per day folder."""
     return aud.audience_line_counts(_audience(spark, tables_dir, "poi_audience_lines"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,13 @@ FROM activity
 GROUP BY product, shifted_date
 """
 
+# DuckDB SQL of the daily exposure beside that of the day before.
+EXPOSURE_TREND_SQL = f"""
+WITH rated AS ({EXPOSURE_SHIFTED_DAY_SQL})
+SELECT r.product, r.shifted_date, r.negative_exposure, p.negative_exposure AS previous_exposure, r.negative_exposure - p.negative_exposure AS exposure_change
+FROM rated r LEFT JOIN rated p ON p.product = r.product AND p.shifted_date = r.shifted_date - 1
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_log_table(spark, table_path(tables_dir, LINES))
@@ -138,6 +145,14 @@ def exposure_by_product_shifted_day(spark: SparkSession, tables_dir: str) -> Dat
     return with_exposure(daily_rollup(_lines(spark, tables_dir)))
 
 
+def product_exposure_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily exposure ratio per product, with its change from the calendar day before; null where that day has no events."""
+    before = Window.partitionBy("product").orderBy("shifted_date")
+    rated = exposure_by_product_shifted_day(spark, tables_dir)
+    previous = F.when(F.lag("shifted_date").over(before) == F.date_sub("shifted_date", 1), F.lag("negative_exposure").over(before))
+    return rated.select("product", "shifted_date", "negative_exposure", previous.alias("previous_exposure")).withColumn("exposure_change", F.col("negative_exposure") - F.col("previous_exposure"))
+
+
 def register_activity_views(spark: SparkSession, lines: DataFrame) -> str:
     """Register views ``activity`` (events) and ``activityProduct`` (daily rollup) and the ratio.
 
