@@ -57,13 +57,16 @@ def _audience(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def poi_audience_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience count and POI id of every line with two fields, with its day folder."""
-    return aud.parse_audience(_audience(spark, tables_dir, "poi_audience_lines"))
+    lines = _audience(spark, tables_dir, "poi_audience_lines")
+    counts = aud.audience_line_counts(lines).agg(F.sum("raw_lines") - F.sum("parsed_rows")).first()
+    print(f"audience lines dropped for want of a second field: {counts[0] or 0}")
+    return aud.parse_audience(lines)
 
 
 def poi_audience_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audience per POI and day, with the entries whose count is not a plain number."""
     usable = F.when(F.col("nb").rlike(r"^[0-9]+\z"), F.col("nb").try_cast("int"))
-    return poi_audience_parse(spark, tables_dir).groupBy("year", "month", "day", "poi_id").agg(
+    return aud.parse_audience(_audience(spark, tables_dir, "poi_audience_lines")).groupBy("year", "month", "day", "poi_id").agg(
         F.coalesce(F.sum(usable), F.lit(0)).alias("audience_total"), F.count(F.lit(1)).alias("entry_count"), F.count_if(usable.isNull()).alias("unusable_count"))
 
 
@@ -74,7 +77,9 @@ def audience_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poi_dated_audience_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """POI id and audience date (with parts) of well-formed dated lines."""
-    return aud.parse_dated_audience(_audience(spark, tables_dir, "poi_dated_lines"))
+    lines = _audience(spark, tables_dir, "poi_dated_lines")
+    print(f"dated audience lines rejected: {aud.dated_reject_count(lines).first()[0]}")
+    return aud.parse_dated_audience(lines)
 
 
 @dataclass

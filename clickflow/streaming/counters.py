@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.time import wall_clock
 from clickflow.operators import parse as prs
@@ -71,6 +72,8 @@ class Published:
     # Fold published batches into a snapshot every this many batches (None: never).
     compact_every: int | None = None
     key: tuple[str, ...] = KEY
+    # The stream that publishes here, to await, inspect and stop.
+    query: StreamingQuery | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -174,7 +177,7 @@ def start_batch_counts(
             first.unpersist()
         counts.unpersist()
 
-    start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
+    target.query = start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
     return target
 
 
@@ -209,7 +212,7 @@ def start_running_activity(
     writer = running.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: target.publish(batch, batch_id)
     )
-    start_stream(writer, checkpoint, **run)
+    target.query = start_stream(writer, checkpoint, **run)
     return target
 
 
@@ -229,7 +232,7 @@ def start_running_exposure(spark: SparkSession, lines: DataFrame, out: str, chec
         rows = with_exposure(batch.withColumn("file_name", F.col("_latest_file.file_name")))
         target.publish(rows.select(*EXPOSURE.fieldNames()), batch_id)
 
-    start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
+    target.query = start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
     return target
 
 
@@ -248,7 +251,7 @@ def start_unique_visitors(spark: SparkSession, lines: DataFrame, out: str, check
         )
         target.publish(rows, batch_id)
 
-    start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
+    target.query = start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
     return target
 
 
@@ -267,7 +270,7 @@ def start_exact_visitors(
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: target.publish(batch, batch_id)
     )
-    start_stream(writer, checkpoint, **run)
+    target.query = start_stream(writer, checkpoint, **run)
     return target
 
 
@@ -277,6 +280,7 @@ class LiveViews:
 
     counters: Published
     visitors: Published
+    query: StreamingQuery | None = None
 
     def joined(self) -> DataFrame:
         """Both live views joined on (product, hour)."""
@@ -286,12 +290,15 @@ class LiveViews:
 
 
 def start_live_views(
-    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *, compact_every: int | None = None, **run
+    spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, *,
+    counter_view: str = "live_activity", visitor_view: str = "live_visitors", compact_every: int | None = None, **run,
 ) -> LiveViews:
     """Running counters and visitor sketches, republished as two tables after every batch.
 
     One streaming aggregate holds the three counters and the sketch; each
-    batch's changed keys go to ``<out>/counters`` and ``<out>/visitors``.
+    batch's changed keys go to ``<out>/counters`` and ``<out>/visitors``. SQL
+    finds the latest rows of both under the names ``counter_view`` and
+    ``visitor_view`` while the stream runs.
     """
     views = LiveViews(
         Published(spark, f"{out.rstrip('/')}/counters", COUNTS, compact_every).prepare(),
@@ -299,6 +306,12 @@ def start_live_views(
     )
     running = _running(parsed_events(lines), visitor_sketch().alias("visitor_sketch"))
 
+    def name_views() -> None:
+        views.counters.latest_per_key().createOrReplaceTempView(counter_view)
+        views.visitors.latest_per_key().createOrReplaceTempView(visitor_view)
+
+    name_views()
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         views.counters.publish(batch.select(*COUNTS.fieldNames()), batch_id)
@@ -307,8 +320,9 @@ def start_live_views(
             batch_id,
         )
         batch.unpersist()
+        name_views()
 
-    start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
+    views.query = start_stream(running.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, **run)
     return views
 
 
@@ -327,12 +341,14 @@ def start_latest_batch_view(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         counts = rollups.activity_by_product(parsed_events(batch), ("file_name", "file_time") + KEY)
         last = batch.agg(F.max(F.struct("file_time", "file_name"))).first()[0]
-        # A file without a kept event leaves the view empty, as its own batch would.
-        marker = spark.createDataFrame([(last.file_name, last.file_time)], "file_name string, file_time timestamp_ntz")
-        target.publish(counts.unionByName(marker, allowMissingColumns=True), batch_id)
+        # A file without a kept event leaves the view empty, as its own batch would; so does one without a line.
+        if last is not None:
+            marker = spark.createDataFrame([(last.file_name, last.file_time)], "file_name string, file_time timestamp_ntz")
+            counts = counts.unionByName(marker, allowMissingColumns=True)
+        target.publish(counts, batch_id)
         latest_batch_rows(target).createOrReplaceTempView(view)
 
-    start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
+    target.query = start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
     return target
 
 

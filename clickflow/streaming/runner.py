@@ -17,13 +17,13 @@ def start_stream(
     checkpoint: str,
     *,
     processing_time: str | None = None,
-    timeout_s: float | None = 3600,
+    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` on ``checkpoint``.
 
     Without ``processing_time`` the query runs ``availableNow``: it is
-    awaited (at most ``timeout_s`` seconds, then stopped and an error
-    raised) and returned once finished. With ``processing_time`` the running
+    awaited and returned once finished; with ``timeout_s``, a run that takes
+    more seconds is stopped and raises an error. With ``processing_time`` the running
     query is returned at once.
     """
     writer = writer.option("checkpointLocation", checkpoint)
@@ -37,23 +37,14 @@ def start_stream(
     return query
 
 
-def stop_cleanly(query: StreamingQuery, timeout_s: float = 600) -> None:
+def stop_cleanly(query: StreamingQuery) -> None:
     """Stop a running query after a finished micro-batch.
 
     Waits until the query has processed what is available (its last batch
     committed to the checkpoint), then stops it; a restart on the same
     checkpoint resumes with the next batch.
     """
-    import threading
-
-    done = threading.Event()
-
-    def drain():
-        try:
-            query.processAllAvailable()
-        finally:
-            done.set()
-
-    threading.Thread(target=drain, daemon=True).start()
-    done.wait(timeout_s)
-    query.stop()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -192,7 +192,7 @@ def test_processing_time_stream_stops_cleanly_and_resumes(spark, tmp_path):
     counters.start_running_activity(spark, stream_log_lines(spark, folder, max_files_per_trigger=2), out, ck,
                                     processing_time="1 second")
     query = [q for q in spark.streams.active][0]
-    stop_cleanly(query, 120)
+    stop_cleanly(query)
     land(folder, range(5, TICKS))
     target = counters.start_running_activity(spark, stream_log_lines(spark, folder), out, ck)
     (row,) = target.latest_per_key().collect()
