@@ -1,13 +1,12 @@
-"""Removal of passages that the corpus holds more than once, by relative Lempel-Ziv parsing.
+"""Removal of passages that the corpus holds more than once.
 
-Documents are parsed against the corpus itself. The corpus is cut into
-reference blocks. Inside a block, every window of ``window`` words is looked up
+Documents are compared with the corpus itself, by hashes of all windows of
+words. The corpus is cut into blocks. Inside a block, every window of ``window`` words is looked up
 directly. Across blocks, the windows meet in an index that is partitioned by
 anchor: the smallest hash among the short word groups inside a window. Equal
 windows have equal anchors, so one partition of the index sees every occurrence
-of a window, whichever block it comes from. Each document is then parsed
-greedily: neighbouring windows that occur earlier join into one factor, and the
-factors are the duplicate spans.
+of a window, whichever block it comes from. In each document, neighbouring
+windows that occur earlier join into one span.
 
 A block sends each window that it holds several times only once, so a passage
 that a third of all documents share adds one entry per block to the index.
@@ -40,8 +39,8 @@ _SPANS = "key long, version long, span_starts array<int>, span_ends array<int>"
 # ``at`` place its first window in the block, ``key`` and ``start`` in the corpus.
 _RUN = np.dtype([("anchor", "u8"), ("key", "i8"), ("start", "u4"), ("at", "u4"), ("size", "u1")])
 _MATCH = np.dtype([("at", "u4"), ("mask", "u4")])
-# Hash bits kept per window, beside its run's 64-bit anchor.
-_HASH_BYTES = 5
+# Bytes of hash kept per window, beside its run's 64-bit anchor.
+_HASH_BYTES = 8
 _DOCUMENT = np.dtype([("key", "i8"), ("version", "i8"), ("words", "i8")])
 
 
@@ -189,7 +188,7 @@ def _match(rows: list[dict]) -> Iterator[pa.RecordBatch]:
 
 
 def parse_blocks(window: int):
-    """Task function over rows sorted by block: joins neighbouring repeated windows into factors, one row per text that has any."""
+    """Task function over rows sorted by block: joins neighbouring repeated windows into spans, one row per text that has any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -218,7 +217,7 @@ def _parse(rows: list[dict], window: int) -> Iterator[pa.RecordBatch]:
     if not len(at):
         return
     text_of = np.searchsorted(bounds, at, "right") - 1
-    # Factors that overlap or touch make one span.
+    # Windows that overlap or touch make one span.
     new = np.append(True, (np.diff(at) > window) | (np.diff(text_of) > 0))
     starts, ends = at[new], np.append(at[:-1][new[1:]], at[-1]) + window
     owner = text_of[new]
