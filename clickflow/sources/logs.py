@@ -5,7 +5,7 @@ Logs arrive either as text files in a landing folder or as a table of lines
 columns, so every job downstream is written once.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow import schemas
@@ -28,10 +28,16 @@ def read_log_files(spark: SparkSession, folder: str, *, recursive: bool = False)
     return with_file_columns(reader.text(folder, lineSep="\n"))
 
 
+def file_name_column() -> Column:
+    """``file_name`` of a file source's row, as the file is called: the metadata hold it encoded for a URI."""
+    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def with_file_columns(lines: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``file_time`` from a file source's hidden metadata."""
     return lines.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name_column(),
         F.convert_timezone(
             F.current_timezone(), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         ).alias("file_time"),
@@ -49,4 +55,4 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-__all__ = ["read_log_files", "read_log_table", "read_topic_export", "schemas", "table_path", "with_file_columns"]
+__all__ = ["file_name_column", "read_log_files", "read_log_table", "read_topic_export", "schemas", "table_path", "with_file_columns"]
