@@ -61,10 +61,3 @@ def distinct_product_visitors(events: DataFrame, key: tuple[str, ...] = HOURLY_K
 def visitors_by_product(events: DataFrame, key: tuple[str, ...] = HOURLY_KEY) -> DataFrame:
     """Exact distinct visitors per key, visitors compared as exact strings."""
     return events.groupBy(*key).agg(F.count_distinct("visitor").alias("unique_visitors"))
-
-
-def activity_and_visitors(events: DataFrame, key: tuple[str, ...] = HOURLY_KEY) -> DataFrame:
-    """Action counters and exact unique visitors per key, in one aggregate."""
-    return events.groupBy(*key).agg(
-        *count_aggregates(), F.count_distinct("visitor").alias("unique_visitors")
-    )

@@ -39,19 +39,3 @@ def merge_sketches(sketches: DataFrame, key: tuple[str, ...]) -> DataFrame:
     return sketches.groupBy(*key).agg(
         F.hll_sketch_estimate(F.hll_union_agg("visitor_sketch")).alias("approx_visitors")
     )
-
-
-def register_columns(visitor: F.Column, precision: int = LG_CONFIG_K) -> list[F.Column]:
-    """HyperLogLog register index and rank of a visitor, computed on the JVM.
-
-    The 64-bit xxHash of the visitor is split into its top ``precision``
-    bits (the register) and the rest; the rank is the position of the first
-    set bit of the rest (``bin`` gives its bit length exactly). Keeping the
-    largest rank per register is the sketch, so rows can be pre-aggregated
-    to at most 2^precision per group before any Python sees them.
-    """
-    low_bits = 64 - precision
-    h = F.xxhash64(visitor)
-    low = h.bitwiseAND(F.lit((1 << low_bits) - 1))
-    rank = F.when(low == 0, F.lit(low_bits + 1)).otherwise(F.lit(low_bits + 1) - F.length(F.bin(low)))
-    return [F.shiftrightunsigned(h, low_bits).cast("int").alias("reg_index"), rank.cast("int").alias("reg_rank")]

@@ -11,12 +11,11 @@ is set: a late line updates its own hour for as long as the job runs.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.time import wall_clock
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
 from clickflow.operators.exposure import with_exposure
@@ -72,6 +71,8 @@ class Published:
     # Fold published batches into a snapshot every this many batches (None: never).
     compact_every: int | None = None
     key: tuple[str, ...] = KEY
+    # Column that tells which of a key's rows is the latest.
+    order_col: str = tables.BATCH_COL
     # The stream that publishes here, to await, inspect and stop.
     query: StreamingQuery | None = None
 
@@ -104,34 +105,38 @@ class Published:
     def snapshots_path(self) -> str:
         return self.path.rstrip("/") + "-snapshots"
 
-    def _latest_snapshot(self) -> int | None:
+    def _latest_snapshot(self, before: int | None = None) -> int | None:
         try:
             snaps = self.spark.read.parquet(self.snapshots_path)
         except Exception as err:  # no snapshot yet
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
+        snaps = snaps if before is None else snaps.where(F.col("upto") < before)
         return snaps.agg(F.max("upto")).first()[0]
 
-    def compact(self, key: tuple[str, ...] = KEY, upto: int | None = None) -> int | None:
+    def compact(self, key: tuple[str, ...] = KEY, upto: int | None = None, keep: Column | None = None) -> int | None:
         """Fold every batch up to ``upto`` (default: the last finished) into a snapshot.
 
         The snapshot holds each key's latest row with its batch number, in
         ``<path>-snapshots/upto=<n>``. Live views then read the newest
         snapshot and only the partitions of later batches, so their cost
         stops growing with the stream's age. Published partitions are kept.
+        Keys whose latest row fails ``keep`` are left out.
         """
         upto = self.last_batch() if upto is None else upto
         if upto is None:
             return None
-        rows = self._live_rows(key).where(F.col(tables.BATCH_COL) <= upto)
-        snapshot = tables.latest_per_key(rows, key, keep_order_col=True)
+        # A batch that runs again writes the same snapshot again, so it must not read it.
+        rows = self._live_rows(self._latest_snapshot(before=upto)).where(F.col(tables.BATCH_COL) <= upto)
+        snapshot = tables.latest_per_key(rows, key, self.order_col)
+        snapshot = snapshot if keep is None else snapshot.where(keep)
         snapshot.write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={upto}")
         return upto
 
-    def _live_rows(self, key: tuple[str, ...]) -> DataFrame:
+    def _live_rows(self, upto: int | None) -> DataFrame:
+        """The snapshot ``upto``, if any, and the rows of later batches."""
         rows = self.batches()
-        upto = self._latest_snapshot()
         if upto is None:
             return rows
         full = T.StructType(list(self.schema.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
@@ -140,7 +145,12 @@ class Published:
 
     def latest_per_key(self, key: tuple[str, ...] = KEY) -> DataFrame:
         """The live view: each key's row from its latest batch."""
-        return tables.latest_per_key(self._live_rows(key), key).drop(tables.BATCH_COL)
+        return tables.latest_per_key(self._live_rows(self._latest_snapshot()), key, self.order_col).drop(tables.BATCH_COL)
+
+    def before_batch(self, batch_id: int, key: tuple[str, ...] = KEY) -> DataFrame:
+        """The live view as it stood before a batch, also when that batch runs again."""
+        rows = self._live_rows(self._latest_snapshot(before=batch_id)).where(F.col(tables.BATCH_COL) < batch_id)
+        return tables.latest_per_key(rows, key, self.order_col).drop(tables.BATCH_COL)
 
 
 def start_batch_counts(
@@ -359,13 +369,3 @@ def latest_batch_rows(target: Published) -> DataFrame:
     file = F.struct("file_time", "file_name")
     newest = rows.agg(F.max(file).alias("newest"))
     return rows.join(F.broadcast(newest), file == F.col("newest")).where("page_view_count IS NOT NULL").select(*COUNTS.fieldNames())
-
-
-def as_of(target: Published, time_col: str, before, key: tuple[str, ...] = KEY) -> DataFrame:
-    """The live view as it stood after the last batch whose file came before ``before``.
-
-    Rows are tagged with the time of the file that produced them, so the
-    state at that point is each key's latest row among earlier files.
-    """
-    rows = target.batches().where(F.col(time_col) < wall_clock(before))
-    return tables.latest_per_key(rows, key).drop(tables.BATCH_COL)

@@ -3,68 +3,44 @@
 The clock is the batch clock: file ``file_seq`` (every landed file counts)
 stands at ``file_seq * tick_s`` seconds. A key that has had no event for
 more than ``idle_timeout_s`` at some batch is dropped; a later event starts
-it from zero. The rule is applied exactly, per key, inside
-``applyInPandasWithState``:
+it from zero. The rule is applied exactly, per key:
 
 * when a key gets events at batch ``b`` after its last event at ``l``, it
   was dropped in between iff some batch ``c`` with ``l < c < b`` had
   ``(c - l) * tick > idle``, i.e. ``b - l >= idle // tick + 2``;
 * after the final batch ``B`` a key is alive iff ``B - l <= idle // tick``.
 
-Physical removal of idle state uses an event-time timeout on the batch
-clock: the watermark never passes a batch that has not been read, so a
-key's state is removed only once it has logically expired. Removal emits
-nothing: readers apply the alive rule (:func:`alive_after`) to the latest
-row of each key. Rows of a batch at or before the key's last applied batch
-are a replay and are skipped.
+The jobs read the ingest's counts and sketches per file, so a hot key brings
+one row per file. What they publish, a key's totals after each file with
+events for it, is also their state: a micro-batch goes on from the rows of
+the batches before it, so one that runs again after a failure gives the same
+rows. Snapshots of the keys that are not idle bound what a batch reads.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickflow.functions import hll
 from clickflow.operators import rollups
-from clickflow.session import ship_package
 from clickflow.streaming import tables
-from clickflow.streaming.counters import KEY, Published
+from clickflow.streaming.counters import FILE_COUNTS, KEY, Published
 from clickflow.streaming.ingest import IngestTables
 from clickflow.streaming.runner import start_stream
 
 DEFAULT_TICK_S = 4
+# Micro-batches between two snapshots of the keys that are not idle.
+COMPACT_EVERY = 50
 
-COUNTER_STATE = T.StructType([
-    T.StructField("purchase_count", T.LongType()),
-    T.StructField("add_to_cart_count", T.LongType()),
-    T.StructField("page_view_count", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-])
-COUNTER_ROWS = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("timestamp_hour", T.LongType()),
-    T.StructField("purchase_count", T.LongType()),
-    T.StructField("add_to_cart_count", T.LongType()),
-    T.StructField("page_view_count", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-    T.StructField("deleted", T.BooleanType()),
-])
-SKETCH_STATE = T.StructType([
-    T.StructField("registers", T.BinaryType()),
-    T.StructField("last_batch", T.LongType()),
-])
+LAST_BATCH = T.StructField("last_batch", T.LongType())
+COUNTER_ROWS = T.StructType([*FILE_COUNTS.fields, LAST_BATCH])
 SKETCH_ROWS = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("product", T.StringType()),
     T.StructField("timestamp_hour", T.LongType()),
-    T.StructField("approx_visitors", T.LongType()),
-    T.StructField("last_batch", T.LongType()),
-    T.StructField("deleted", T.BooleanType()),
+    T.StructField("visitor_sketch", T.BinaryType()),
+    LAST_BATCH,
 ])
 
 
@@ -89,200 +65,81 @@ class IdleRule:
         """An event this many or more batches after the key's last starts it afresh."""
         return self.alive_batches + 2
 
-    def clock_ms(self, batch: int) -> int:
-        """Clock of a batch in ms. Batch 0 stands one tick after the epoch, because
-        rows at or before the watermark (which starts at 0) count as late."""
-        return int((batch + 1) * self.tick_s * 1000)
-
-    def timeout_ms(self, last_batch: int) -> int:
-        return self.clock_ms(last_batch) + int(self.idle_timeout_s * 1000)
-
-    @property
-    def timeout_conf(self) -> str:
-        return GroupStateTimeout.EventTimeTimeout if self.expires else GroupStateTimeout.NoTimeout
-
 
-def _clocked(ingest: IngestTables, rule: IdleRule, events: DataFrame | None = None) -> DataFrame:
-    events = ingest.events_stream() if events is None else events
-    clock = F.timestamp_millis(((F.col("file_seq") + 1) * F.lit(rule.tick_s * 1000)).cast("bigint"))
-    events = events.withColumn("clock", clock)
-    return events.withWatermark("clock", "0 seconds") if rule.expires else events
+def running_totals(carried: DataFrame, files: DataFrame, rule: IdleRule, totals: dict[str, Column]) -> DataFrame:
+    """Each key's totals after every file of ``files``, going on from its ``carried`` row.
 
-
-def _set_timeout(state: GroupState, rule: IdleRule, last_batch: int) -> None:
+    Both hold the key, ``file_name``, ``last_batch`` and the columns that
+    ``totals`` names, with the aggregate that adds each one up. Totals start
+    afresh after an idle gap.
+    """
+    columns = [*KEY, "file_name", "last_batch", *totals]
+    earlier = carried.join(files.select(*KEY).distinct(), list(KEY), "left_semi").select(*columns, F.lit(False).alias("_new"))
+    rows = earlier.unionByName(files.select(*columns, F.lit(True).alias("_new")))
+    by_file = Window.partitionBy(*KEY).orderBy("last_batch")
     if rule.expires:
-        state.setTimeoutTimestamp(max(rule.timeout_ms(last_batch), state.getCurrentWatermarkMs() + 1))
-
-
-def _frames(batches) -> pd.DataFrame:
-    frames = list(batches)
-    return frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-
-
-def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    """A small output frame from row tuples."""
-    return pd.DataFrame.from_records(rows, columns=names)
-
-
-def _per_batch(seq: np.ndarray):
-    """Order of rows by batch, the distinct batches and where each starts in that order."""
-    order = np.argsort(seq, kind="stable")
-    batches, starts = np.unique(seq[order], return_index=True)
-    return order, batches, starts
-
-
-def _counter_fn(rule: IdleRule, emit_each_batch: bool):
-    names = COUNTER_ROWS.fieldNames()
-
-    def update(key, batches, state: GroupState):
-        product, hour = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _frames(batches)
-        order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
-        sums = [
-            np.add.reduceat(pdf[c].to_numpy()[order], starts)
-            for c in ("purchase_count", "add_to_cart_count", "page_view_count")
-        ]
-        files = pdf["file_name"].to_numpy()[order][starts]
-        p = a = v = 0
-        last = None
-        if state.exists:
-            p, a, v, last = state.get
-        out = []
-        for i, seq in enumerate(seqs.tolist()):
-            if last is not None and seq <= last:
-                continue
-            if last is not None and seq - last >= rule.restart_gap:
-                p = a = v = 0
-            p, a, v, last = p + int(sums[0][i]), a + int(sums[1][i]), v + int(sums[2][i]), seq
-            out.append((files[i], product, hour, p, a, v, seq, False))
-        if last is None:
-            return
-        state.update((p, a, v, last))
-        _set_timeout(state, rule, last)
-        if out:
-            yield _frame(out if emit_each_batch else out[-1:], names)
-
-    return update
+        restarts = F.col("last_batch") - F.lag("last_batch").over(by_file) >= rule.restart_gap
+        rows = rows.withColumn("_restarts", restarts).withColumn("_start", F.count_if("_restarts").over(by_file))
+        by_file = Window.partitionBy(*KEY, "_start").orderBy("last_batch")
+    running = [total.over(by_file).alias(name) for name, total in totals.items()]
+    return rows.select(*KEY, "file_name", "last_batch", "_new", *running).where("_new").drop("_new")
+
+
+def _start(ingest: IngestTables, target: Published, checkpoint: str, rule: IdleRule, totals: dict[str, Column], compact_every: int, run: dict) -> Published:
+    def not_idle(files: DataFrame) -> Column | None:
+        """Rows that an event of this or a later micro-batch may still continue."""
+        oldest = files.agg(F.min(tables.BATCH_COL)).first()[0]
+        if not rule.expires or oldest is None:
+            return None
+        first_file = ingest.files().where(F.col(tables.BATCH_COL) == oldest).agg(F.min("file_seq")).first()[0]
+        return F.lit(first_file) - F.col("last_batch") < rule.restart_gap
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        files = batch.withColumnRenamed("file_seq", "last_batch").persist()
+        if batch_id and batch_id % compact_every == 0:
+            target.compact(upto=batch_id - 1, keep=not_idle(files))
+        rows = running_totals(target.before_batch(batch_id), files, rule, totals)
+        target.publish(rows.select(*target.schema.fieldNames()), batch_id)
+        files.unpersist()
+
+    target.query = start_stream(ingest.file_counts_stream().writeStream.foreachBatch(each_batch), checkpoint, **run)
+    return target
 
 
 def start_idle_counters(
-    spark: SparkSession,
-    ingest: IngestTables,
-    out: str,
-    checkpoint: str,
-    *,
-    idle_timeout_s: float | None,
-    tick_s: float = DEFAULT_TICK_S,
-    emit_each_batch: bool = False,
-    **run,
+    spark: SparkSession, ingest: IngestTables, out: str, checkpoint: str, *,
+    idle_timeout_s: float | None, tick_s: float = DEFAULT_TICK_S, compact_every: int = COMPACT_EVERY, **run,
 ) -> Published:
     """Running action counts per (product, hour) with idle expiry.
 
-    Reads the ingest's per-file counts, so each key sends at most one row
-    per file to the state function, however hot the key. Publishes, per micro-batch, each changed key's counts since its latest
-    start (one row per file with events when ``emit_each_batch``, else one
-    per key).
-    ``idle_timeout_s=None`` keeps keys forever.
+    Publishes a key's counts since its latest start after each file with
+    events for it. ``idle_timeout_s=None`` keeps keys forever.
     """
-    ship_package(spark)
-    rule = IdleRule(idle_timeout_s, tick_s)
-    target = Published(spark, out, COUNTER_ROWS).prepare()
-    counts = _clocked(ingest, rule, ingest.file_counts_stream()).select(
-        *KEY, "file_seq", "file_name", "clock", *rollups.COUNT_COLUMNS
-    )
-    updates = counts.groupBy(*KEY).applyInPandasWithState(
-        _counter_fn(rule, emit_each_batch), COUNTER_ROWS, COUNTER_STATE, "update", rule.timeout_conf
-    )
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: target.publish(batch, batch_id)
-    )
-    start_stream(writer, checkpoint, **run)
-    return target
-
-
-def _sketch_fn(rule: IdleRule, emit_each_batch: bool):
-    names = SKETCH_ROWS.fieldNames()
-
-    def update(key, batches, state: GroupState):
-        product, hour = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _frames(batches)
-        order, seqs, starts = _per_batch(pdf["file_seq"].to_numpy())
-        reg_index = pdf["reg_index"].to_numpy()[order]
-        reg_rank = pdf["reg_rank"].to_numpy()[order]
-        files = pdf["file_name"].to_numpy()[order][starts]
-        ends = list(starts[1:]) + [len(order)]
-        registers, last = hll.empty_registers(), None
-        if state.exists:
-            stored, last = state.get
-            registers = np.frombuffer(stored, dtype=np.uint8).copy()
-        out = []
-        for i, seq in enumerate(seqs.tolist()):
-            if last is not None and seq <= last:
-                continue
-            if last is not None and seq - last >= rule.restart_gap:
-                registers = hll.empty_registers()
-            hll.add_registers(registers, reg_index[starts[i]:ends[i]], reg_rank[starts[i]:ends[i]])
-            last = seq
-            if emit_each_batch:
-                out.append((files[i], product, hour, hll.estimate(registers), seq, False))
-        if last is None:
-            return
-        state.update((registers.tobytes(), last))
-        _set_timeout(state, rule, last)
-        if not emit_each_batch and seqs.size:
-            out = [(None, product, hour, hll.estimate(registers), last, False)]
-        if out:
-            yield _frame(out, names)
-
-    return update
+    target = Published(spark, out, COUNTER_ROWS, order_col="last_batch").prepare()
+    totals = {c: F.sum(c) for c in rollups.COUNT_COLUMNS}
+    return _start(ingest, target, checkpoint, IdleRule(idle_timeout_s, tick_s), totals, compact_every, run)
 
 
 def start_expiring_sketches(
-    spark: SparkSession,
-    ingest: IngestTables,
-    out: str,
-    checkpoint: str,
-    *,
-    idle_timeout_s: float | None = 7200,
-    tick_s: float = DEFAULT_TICK_S,
-    emit_each_batch: bool = False,
-    **run,
+    spark: SparkSession, ingest: IngestTables, out: str, checkpoint: str, *,
+    idle_timeout_s: float | None = 7200, tick_s: float = DEFAULT_TICK_S, compact_every: int = COMPACT_EVERY, **run,
 ) -> Published:
     """Visitor sketches (2^12 registers) per (product, hour), dropped after an idle time.
 
-    Visitors are hashed and mapped to (register, rank) on the JVM by the
-    ingest, which keeps the largest rank per (file, key, register); Python
-    only folds those (at most 4,096 per key and file) into the registers. Publishes each changed
-    key's estimate since its latest start (one row per file with events
-    when ``emit_each_batch``). ``idle_timeout_s=None`` keeps sketches
-    forever.
+    Publishes a key's sketch since its latest start after each file with
+    events for it; :func:`with_estimate` counts its visitors.
+    ``idle_timeout_s=None`` keeps sketches forever.
     """
-    ship_package(spark)
-    rule = IdleRule(idle_timeout_s, tick_s)
-    target = Published(spark, out, SKETCH_ROWS).prepare()
-    hashed = _clocked(ingest, rule, ingest.file_registers_stream()).select(
-        *KEY, "file_seq", "file_name", "clock", "reg_index", "reg_rank"
-    )
-    updates = hashed.groupBy(*KEY).applyInPandasWithState(
-        _sketch_fn(rule, emit_each_batch), SKETCH_ROWS, SKETCH_STATE, "update", rule.timeout_conf
-    )
-    writer = updates.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: target.publish(batch, batch_id)
-    )
-    start_stream(writer, checkpoint, **run)
-    return target
+    target = Published(spark, out, SKETCH_ROWS, order_col="last_batch").prepare()
+    totals = {"visitor_sketch": F.hll_union_agg("visitor_sketch")}
+    return _start(ingest, target, checkpoint, IdleRule(idle_timeout_s, tick_s), totals, compact_every, run)
 
 
-def alive_after(published: Published, final_batch: int, rule: IdleRule) -> DataFrame:
-    """Keys alive after batch ``final_batch``: latest row per key, not deleted, not idle too long."""
-    # One micro-batch may emit a key several times, once per file.
-    rows = published.batches().withColumn("_order", F.struct(tables.BATCH_COL, "last_batch"))
-    latest = tables.latest_per_key(rows, KEY, "_order", keep_order_col=False)
-    return latest.where(~F.col("deleted") & (F.lit(final_batch) - F.col("last_batch") <= rule.alive_batches))
+def with_estimate(sketches: DataFrame) -> DataFrame:
+    """Replace ``visitor_sketch`` by ``approx_visitors``."""
+    return sketches.withColumn("approx_visitors", F.hll_sketch_estimate("visitor_sketch")).drop("visitor_sketch")
 
+
+def alive_after(published: Published, final_batch: int, rule: IdleRule) -> DataFrame:
+    """Keys alive after batch ``final_batch``: latest row per key, not idle too long."""
+    return published.latest_per_key().where(F.lit(final_batch) - F.col("last_batch") <= rule.alive_batches)

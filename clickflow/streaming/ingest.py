@@ -1,9 +1,8 @@
 """Stream landed log files into a typed events table and a quarantine table.
 
 Each micro-batch parses its lines, appends kept events, their action
-counts and visitor-sketch registers per (file, product, hour) and rejected
-lines to their tables and
-records its files, each with ``file_seq``: the file's
+counts with a visitor sketch per (file, product, hour) and rejected lines
+to their tables and records its files, each with ``file_seq``: the file's
 position in arrival order (by file time, then name), counting every file
 whether or not it held a good line. ``file_seq`` is the batch clock of the
 jobs that expire idle keys. Writes replace the batch's own partition, and
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from clickflow import schemas
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
-from clickflow.operators.sketches import register_columns
+from clickflow.operators.sketches import visitor_sketch
 from clickflow.streaming import tables
 from clickflow.streaming.runner import start_stream
 
@@ -37,15 +36,10 @@ FILE_COUNTS = T.StructType([
     T.StructField("purchase_count", T.LongType()),
     T.StructField("add_to_cart_count", T.LongType()),
     T.StructField("page_view_count", T.LongType()),
+    T.StructField("visitor_sketch", T.BinaryType()),
 ])
-FILE_REGISTERS = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("file_seq", T.LongType()),
-    T.StructField("product", T.StringType()),
-    T.StructField("timestamp_hour", T.LongType()),
-    T.StructField("reg_index", T.IntegerType()),
-    T.StructField("reg_rank", T.IntegerType()),
-])
+# Files of the per-file counts that a downstream stream takes at a time: bounds a hot key's rows in one micro-batch.
+COUNT_FILES_PER_TRIGGER = 64
 FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("file_time", T.TimestampNTZType()),
@@ -77,16 +71,11 @@ class IngestTables:
     def file_counts_path(self) -> str:
         return f"{self.root}/file_counts"
 
-    @property
-    def file_registers_path(self) -> str:
-        return f"{self.root}/file_registers"
-
     def prepare(self) -> "IngestTables":
         tables.ensure_table(self.spark, self.events_path, EVENTS)
         tables.ensure_table(self.spark, self.quarantine_path, schemas.QUARANTINE)
         tables.ensure_table(self.spark, self.files_path, FILES)
         tables.ensure_table(self.spark, self.file_counts_path, FILE_COUNTS)
-        tables.ensure_table(self.spark, self.file_registers_path, FILE_REGISTERS)
         return self
 
     def events(self) -> DataFrame:
@@ -108,15 +97,11 @@ class IngestTables:
         full = T.StructType(list(EVENTS.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
         return self.spark.readStream.schema(full).parquet(self.events_path)
 
-    def file_registers_stream(self) -> DataFrame:
-        """Per (file, product, hour, register) largest visitor rank as a stream."""
-        full = T.StructType(list(FILE_REGISTERS.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
-        return self.spark.readStream.schema(full).parquet(self.file_registers_path)
-
-    def file_counts_stream(self) -> DataFrame:
-        """Per (file, product, hour) action counts as a stream: events pre-aggregated per file."""
+    def file_counts_stream(self, max_files_per_trigger: int = COUNT_FILES_PER_TRIGGER) -> DataFrame:
+        """Per (file, product, hour) action counts and visitor sketches as a stream: events pre-aggregated per file."""
         full = T.StructType(list(FILE_COUNTS.fields) + [T.StructField(tables.BATCH_COL, T.LongType())])
-        return self.spark.readStream.schema(full).parquet(self.file_counts_path)
+        reader = self.spark.readStream.schema(full).option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(self.file_counts_path)
 
 
 def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str, **run) -> IngestTables:
@@ -146,12 +131,11 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: s
         events = prs.parse_activity(batch, keep=("line_id", "file_name"))
         events = events.join(F.broadcast(files.select("file_name", "file_seq")), "file_name").persist()
         tables.write_batch(events.select(*EVENTS.fieldNames()), out.events_path, batch_id)
-        counts = rollups.activity_by_product(events, ("file_name", "file_seq") + rollups.HOURLY_KEY)
-        tables.write_batch(counts.select(*FILE_COUNTS.fieldNames()), out.file_counts_path, batch_id)
-        registers = events.select("file_name", "file_seq", *rollups.HOURLY_KEY, *register_columns(F.col("visitor")))
-        registers = registers.groupBy("file_name", "file_seq", *rollups.HOURLY_KEY, "reg_index").agg(
-            F.max("reg_rank").alias("reg_rank"))
-        tables.write_batch(registers, out.file_registers_path, batch_id)
+        counts = events.groupBy("file_name", "file_seq", *rollups.HOURLY_KEY).agg(
+            *rollups.count_aggregates(), visitor_sketch().alias("visitor_sketch"))
+        # All rows of a key go to one file, so that streams which take a few files at a time read them in order.
+        counts = counts.select(*FILE_COUNTS.fieldNames()).repartition(*rollups.HOURLY_KEY)
+        tables.write_batch(counts, out.file_counts_path, batch_id)
         events.unpersist()
         tables.write_batch(prs.rejected_lines(batch), out.quarantine_path, batch_id)
         tables.write_batch(files, out.files_path, batch_id)

@@ -98,7 +98,7 @@ def test_ingest_numbers_every_file(spark, landed, tmp_path):
 def test_running_exposure_per_file(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "x"), str(tmp_path / "x-ck"),
-                                     idle_timeout_s=None, emit_each_batch=True)
+                                     idle_timeout_s=None)
     got = sorted((r.last_batch, r.purchase_count, r.add_to_cart_count, r.page_view_count)
                  for r in out.batches().collect())
     assert got == [(0, 0, 0, 3), (1, 2, 1, 5), (10, 2, 1, 6), (20, 3, 1, 6)]
@@ -107,8 +107,7 @@ def test_running_exposure_per_file(spark, landed, tmp_path):
 def test_idle_expiry_34_seconds(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     rule = expiry.IdleRule(34)
-    out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "t"), str(tmp_path / "t-ck"), idle_timeout_s=34,
-                                     emit_each_batch=True)
+    out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "t"), str(tmp_path / "t-ck"), idle_timeout_s=34)
     got = sorted((r.last_batch, r.purchase_count, r.add_to_cart_count, r.page_view_count)
                  for r in out.batches().collect())
     # Tick 40 s continues the totals (idle 32 s at the tick before); tick 80 s restarts them.
@@ -120,8 +119,7 @@ def test_idle_expiry_34_seconds(spark, landed, tmp_path):
 
 def test_idle_expiry_30_seconds_restarts_earlier(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
-    out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "t"), str(tmp_path / "t-ck"), idle_timeout_s=30,
-                                     emit_each_batch=True)
+    out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "t"), str(tmp_path / "t-ck"), idle_timeout_s=30)
     got = sorted((r.last_batch, r.purchase_count, r.add_to_cart_count, r.page_view_count)
                  for r in out.batches().collect())
     assert got == [(0, 0, 0, 3), (1, 2, 1, 5), (10, 0, 0, 1), (20, 1, 0, 0)]
@@ -130,16 +128,44 @@ def test_idle_expiry_30_seconds_restarts_earlier(spark, landed, tmp_path):
 def test_sketch_expiry(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     out = expiry.start_expiring_sketches(spark, tabs, str(tmp_path / "s"), str(tmp_path / "s-ck"),
-                                         idle_timeout_s=34, emit_each_batch=True)
-    got = sorted((r.last_batch, r.approx_visitors) for r in out.batches().collect())
+                                         idle_timeout_s=34, compact_every=2)
+    got = sorted((r.last_batch, r.approx_visitors) for r in expiry.with_estimate(out.batches()).collect())
     # Visitors 0-2 at tick 0, 0-4 at tick 1, 0 at tick 10, then a restart with visitor 0.
     assert got == [(0, 3), (1, 5), (10, 5), (20, 1)]
 
 
+def test_expiry_does_not_depend_on_the_files_taken_at_a_time(spark, tmp_path, monkeypatch):
+    """Many keys, spread over part files, that go idle, come back and go on; against a walk through each key's files."""
+    files, keys, rule = 40, 30, expiry.IdleRule(12)
+    events = [(seq, k) for seq in range(files) for k in range(keys) if (seq * 7 + k * k) % (k + 2) == 0]
+    counts = [(f"f{seq:03d}", seq, f"p{k}", 0, 0, 0, 1 + seq % 3) for seq, k in events]
+    schema = "file_name string, file_seq long, product string, timestamp_hour long, purchase_count long, add_to_cart_count long, page_view_count long"
+    tabs = ingest.IngestTables(spark, str(tmp_path / "ingest")).prepare()
+    for part, start in enumerate(range(0, files, 10)):
+        mine = [r for r in counts if start <= r[1] < start + 10]
+        df = spark.createDataFrame(mine, schema).withColumn("visitor_sketch", F.lit(None).cast("binary"))
+        tables.write_batch(df.repartition(3, "product", "timestamp_hour"), tabs.file_counts_path, part)
+        names = [(f"f{s:03d}", BASE, s, 1) for s in range(start, start + 10)]
+        tables.write_batch(spark.createDataFrame(names, ingest.FILES), tabs.files_path, part)
+    expected, last, total = [], {}, {}
+    for _, seq, product, _, _, _, n in counts:
+        fresh = product not in last or seq - last[product] >= rule.restart_gap
+        total[product] = n if fresh else total[product] + n
+        last[product] = seq
+        expected.append((product, seq, total[product]))
+    stream = ingest.IngestTables.file_counts_stream
+    monkeypatch.setattr(ingest.IngestTables, "file_counts_stream", lambda self: stream(self, max_files_per_trigger=2))
+    out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "o"), str(tmp_path / "c"), idle_timeout_s=12, compact_every=2)
+    got = [(r.product, r.last_batch, r.page_view_count) for r in out.batches().collect()]
+    assert sorted(got) == sorted(expected)
+    alive = {r.product for r in expiry.alive_after(out, files - 1, rule).collect()}
+    assert alive == {p for p, seq in last.items() if files - 1 - seq <= 3}
+
+
 def test_sliding_latest(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "x"), str(tmp_path / "x-ck"),
-                                     idle_timeout_s=None, emit_each_batch=True)
+                                     idle_timeout_s=None)
     emitted = out.batches().select("product", "timestamp_hour", "purchase_count", "add_to_cart_count",
                                    "page_view_count", F.col("last_batch").alias("batch_no"))
     got = {r.window_batch: (r.latest_batch, r.page_view_count) for r in

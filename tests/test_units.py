@@ -3,11 +3,9 @@
 import os
 from datetime import date
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickflow.functions import hll
 from clickflow.functions.exposure import exposure_ratio, register_exposure_function
 from clickflow.functions.time import hour_bucket, hour_label, shifted_date
 from clickflow.operators import audience, parse, rollups, sketches, text
@@ -162,15 +160,6 @@ def test_topic_record_round_trip(spark):
     assert rows_of(decoded.select(*cols)) == rows_of(events.select(*cols))
 
 
-def test_numpy_hll_error_bound():
-    rng = np.random.default_rng(7)
-    for n in (1, 10, 100, 1000, 50_000):
-        hashes = rng.integers(-(2**63), 2**63 - 1, size=n, dtype=np.int64)
-        regs = hll.add_hashes(hll.empty_registers(), np.concatenate([hashes, hashes[: n // 2]]))
-        est = hll.estimate(regs)
-        assert abs(est - n) <= max(2, 0.05 * n), (n, est)
-
-
 def test_spark_sketches_merge_equals_direct(spark):
     # Made-up visitors: 3000 distinct over 30 hours, with repeats.
     events = spark.range(9000).select(
@@ -206,16 +195,6 @@ def test_extreme_timestamps_do_not_fail_day_keys(spark):
     assert all(r.shifted_date is None for r in rows)
 
 
-def test_jvm_registers_match_numpy_registers(spark):
-    # Made-up visitors; the JVM and NumPy paths must build the same sketch.
-    df = spark.range(5000).select(F.concat(F.lit("Visitor-"), (F.col("id") * 7919 % 100003).cast("string")).alias("v"))
-    rows = df.select(F.xxhash64("v").alias("h"), *sketches.register_columns(F.col("v"))).collect()
-    from_hashes = hll.add_hashes(hll.empty_registers(), np.array([r.h for r in rows], dtype=np.int64))
-    from_pairs = hll.add_registers(hll.empty_registers(), np.array([r.reg_index for r in rows]),
-                                   np.array([r.reg_rank for r in rows]))
-    assert np.array_equal(from_hashes, from_pairs)
-
-
 def test_strict_quarantine_fails_the_job(spark):
     from clickflow.plans import hourly
     from tests.conftest import tables_dir
