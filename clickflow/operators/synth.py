@@ -2,17 +2,17 @@
 
 Every value is a pure function of (seed, file_no, row_no) through 64-bit
 xxHash draws, so the same parameters give the same rows on any cluster
-layout and any partition count. The value lists are dimension tables with
-a size bound; they are indexed in value order and joined by index.
+layout and any partition count. The value lists are numbered in value order
+and joined by number; Spark broadcasts a list where its size allows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickflow.session import checkpoint_root
+
 # Draws m from 1..ACTION_MODULUS; row_no mod m gives the action.
 ACTION_MODULUS = 200
-# Value lists up to this many lines are broadcast to the generator's tasks.
-BROADCAST_LIST_LIMIT = 1_000_000
 DEFAULT_START_MS = 1_772_409_600_000  # 2026-03-02 00:00:00 UTC
 DEFAULT_STEP_MS = 1_000
 
@@ -24,14 +24,22 @@ def _draw(seed: int, salt: str, n) -> Column:
 
 
 def _indexed(values: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """The list's lines numbered 0..n-1 in value order, and n."""
-    n = values.count()
+    """The list's lines numbered 0..n-1 in value order, and n.
+
+    The list is sorted in parts. A line's number is its place in its part
+    plus the lines of the parts before; only the parts' sizes meet in one task.
+    """
+    checkpoint_root(values.sparkSession)
+    # The upper bits of the id are the part, the lower 33 the place in it.
+    placed = values.orderBy("value").select("value", F.monotonically_increasing_id().alias("_id")).checkpoint()
+    placed = placed.select("value", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_place"))
+    n = placed.count()
     if n == 0:
         raise ValueError(f"the {name} list is empty")
-    numbered = values.select(
-        (F.row_number().over(Window.orderBy("value")) - 1).alias(f"{name}_idx"), F.col("value").alias(name)
-    )
-    return (F.broadcast(numbered) if n <= BROADCAST_LIST_LIMIT else numbered), n
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_lines"))
+    parts = parts.select("_part", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(parts, "_part").select((F.col("_before") + F.col("_place")).alias(f"{name}_idx"), F.col("value").alias(name)), n
 
 
 def synthetic_clickstream(

@@ -44,7 +44,11 @@ MERGED_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("merge_id", T.StringType()),
 ])
-MERGES = T.StructType([T.StructField("merge_id", T.StringType())])
+# ``replaces``: ids of earlier merges whose counts this one holds.
+MERGES = T.StructType([
+    T.StructField("merge_id", T.StringType()),
+    T.StructField("replaces", T.ArrayType(T.StringType())),
+])
 HOURLY_COLUMNS = ("product", "timestamp_hour", "purchase_count", "add_to_cart_count", "page_view_count")
 # Files that became visible before this time form the first run of the
 # two-run store and merge jobs.
@@ -256,11 +260,14 @@ class HourlyRollupStore:
     ``<root>/files``, both marked with its id. One row in ``<root>/merges``
     then makes it visible in a single step. Readers add up the counts of
     visible merges, so a merge neither reads nor replaces stored rows, and
-    one that fails half-way counts for nothing and is done again.
+    one that fails half-way counts for nothing and is done again. Every
+    ``compact_every`` merges are folded into one that holds a row per key,
+    so reading does not grow with the number of merges. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, compact_every: int = 20):
         self.spark = spark
+        self.compact_every = compact_every
         self.rollup_path, self.files_path, self.merges_path = (f"{root.rstrip('/')}/{n}" for n in ("rollup", "files", "merges"))
 
     def _stored(self, path: str, schema: T.StructType) -> DataFrame:
@@ -271,13 +278,30 @@ class HourlyRollupStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _visible(self, path: str, schema: T.StructType) -> DataFrame:
-        return self._stored(path, schema).join(self._stored(self.merges_path, MERGES), "merge_id", "left_semi")
+    def _merged_files(self) -> DataFrame:
+        return self._stored(self.files_path, MERGED_FILES).join(self._stored(self.merges_path, MERGES), "merge_id", "left_semi")
+
+    def current_merges(self) -> DataFrame:
+        """Ids of the visible merges that no later one replaces."""
+        merges = self._stored(self.merges_path, MERGES)
+        return merges.select("merge_id").join(merges.select(F.explode("replaces").alias("merge_id")), "merge_id", "left_anti")
+
+    def _sums(self, merges: DataFrame) -> DataFrame:
+        counts = [F.sum(c).alias(c) for c in rollups.COUNT_COLUMNS]
+        rows = self._stored(self.rollup_path, HOURLY_STORED).join(merges, "merge_id", "left_semi")
+        return rows.groupBy(*rollups.HOURLY_KEY).agg(*counts).select(*HOURLY_COLUMNS)
 
     def read(self) -> DataFrame:
         """The stored rollup, one row per (product, timestamp_hour)."""
-        counts = [F.sum(c).alias(c) for c in rollups.COUNT_COLUMNS]
-        return self._visible(self.rollup_path, HOURLY_STORED).groupBy(*rollups.HOURLY_KEY).agg(*counts).select(*HOURLY_COLUMNS)
+        return self._sums(self.current_merges())
+
+    def compact(self) -> None:
+        """Store the sums of the current merges as one merge that replaces them, visible in a single step."""
+        merges = self.current_merges()
+        merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
+        self._sums(merges).select("*", merge_id).write.mode("append").parquet(self.rollup_path)
+        # At most compact_every ids, or as many merges as were made since the last call.
+        merges.agg(F.collect_list("merge_id").alias("replaces")).select(merge_id, "replaces").write.mode("append").parquet(self.merges_path)
 
     def merge(self, lines: DataFrame) -> int:
         """Add the hourly rollup of ``lines`` (files not merged before); return files merged.
@@ -285,7 +309,7 @@ class HourlyRollupStore:
         For a key in both, counts add up; new keys are inserted; other keys
         are untouched.
         """
-        new_lines = lines.join(self._visible(self.files_path, MERGED_FILES), "file_name", "left_anti")
+        new_lines = lines.join(self._merged_files(), "file_name", "left_anti")
         merge_id = F.lit(uuid.uuid4().hex).alias("merge_id")
         new_files = new_lines.select("file_name", merge_id).distinct().persist()
         n_files = new_files.count()
@@ -294,6 +318,8 @@ class HourlyRollupStore:
             batch = rollups.activity_by_product(prs.parse_activity(new_lines, keep=(), with_props=False))
             batch.select(*HOURLY_COLUMNS, merge_id).write.mode("append").parquet(self.rollup_path)
             self.spark.range(1).select(merge_id).write.mode("append").parquet(self.merges_path)
+            if self.current_merges().count() >= self.compact_every:
+                self.compact()
         new_files.unpersist()
         return n_files
 

@@ -198,6 +198,8 @@ def batch_preview_rows(spark: SparkSession, tables_dir: str, n: int = 10, *, sho
     """First ``n`` rows of the hourly rollup by product then hour; prints schema and rows."""
     preview = rollups.activity_by_product(events(spark, tables_dir)).orderBy("product", "timestamp_hour").limit(n)
     if show:
+        # The rollup runs once: the few rows shown are also the ones returned.
+        preview = spark.createDataFrame(preview.collect(), preview.schema)
         preview.printSchema()
         preview.show(n, truncate=False)
     return preview

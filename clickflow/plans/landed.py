@@ -9,6 +9,7 @@ from clickflow.functions.parsing import is_log_line
 from clickflow.functions.time import hour_bucket
 from clickflow.operators import parse as prs
 from clickflow.operators import rollups
+from clickflow.session import checkpoint_root
 from clickflow.sources.logs import read_log_files
 
 COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
@@ -18,7 +19,7 @@ COUNTS = ("purchase_count", "add_to_cart_count", "page_view_count")
 class HourlyActivity:
     """Results of the hourly batch job, sharing the key (product, timestamp_hour).
 
-    All of them come from one cached aggregate over one read of the files:
+    All of them come from one stored aggregate over one read of the files:
     rejected lines fall into a single group with a null key (a kept line
     always has a product and an hour), whose size is the number of dropped
     lines.
@@ -63,7 +64,8 @@ def hourly_activity(spark: SparkSession, folder: str) -> HourlyActivity:
         F.count_distinct("visitor").alias("unique_visitors"),
         F.count_if("_rejected").alias("_rejected"),
     )
-    return HourlyActivity(rollup.persist())
+    checkpoint_root(spark)
+    return HourlyActivity(rollup.checkpoint())
 
 
 def hourly_activity_batch_job(spark: SparkSession, folder: str, *, report: bool = True) -> DataFrame:

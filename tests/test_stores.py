@@ -50,6 +50,17 @@ def test_merge_redoes_files_of_an_unfinished_merge(spark):
     assert rows_of(store.read()) == rows_of(daily.rollup_late_data_merge(spark, folder))
 
 
+def test_compacted_merges_keep_every_count_and_file(spark):
+    store = daily.HourlyRollupStore(spark, new_work_path(spark, "merges"), compact_every=3)
+    line = "1704067201000\tDirect\tpage_view\t\tVisitor-1\tPage-1\t{}"
+    for i in range(7):
+        lines = spark.createDataFrame([(f"f{n}", line.format("ab"[n % 2])) for n in range(i + 1)], "file_name string, value string")
+        assert store.merge(lines) == 1
+        assert store.current_merges().count() == (1, 2, 1, 2, 1, 2, 1)[i]
+        assert store.merge(lines) == 0
+    assert sorted((r["product"], r.page_view_count) for r in store.read().collect()) == [("a", 4), ("b", 3)]
+
+
 def test_merges_keep_hours_far_outside_the_calendar(spark):
     def line(name, ms):
         return (name, f"{ms}\tDirect\tpurchase\t\tVisitor-1\tPage-1\tBrand,Thing")
