@@ -143,3 +143,26 @@ def with_estimate(sketches: DataFrame) -> DataFrame:
 def alive_after(published: Published, final_batch: int, rule: IdleRule) -> DataFrame:
     """Keys alive after batch ``final_batch``: latest row per key, not idle too long."""
     return published.latest_per_key().where(F.lit(final_batch) - F.col("last_batch") <= rule.alive_batches)
+
+
+def state_footprint(published: Published, final_batch: int, rule: IdleRule) -> DataFrame:
+    """``live_keys`` and ``state_bytes`` after each batch, to size a long run.
+
+    A published row is a key's state from its batch until the key's next row
+    or until it is idle too long. Bytes are those of the row's values,
+    uncompressed. Batches without events count too.
+    """
+    texts = ("product", "file_name", "visitor_sketch")
+    sizes = [F.octet_length(c) if c in texts else F.lit(8) for c in published.schema.fieldNames()]
+    following = F.lead("last_batch").over(Window.partitionBy(*KEY).orderBy("last_batch"))
+    end = F.least(following, F.col("last_batch") + int(rule.alive_batches) + 1) if rule.expires else following
+    states = published.batches().select(F.col("last_batch").alias("start"), end.alias("end"), sum(sizes[1:], sizes[0]).cast("long").alias("bytes"))
+    changes = states.select(F.explode(F.array(
+        F.struct(F.col("start").alias("batch_no"), F.lit(1).alias("keys"), F.col("bytes")),
+        F.struct(F.col("end").alias("batch_no"), F.lit(-1).alias("keys"), (-F.col("bytes")).alias("bytes")),
+    )).alias("change")).select("change.*")
+    per_batch = changes.groupBy("batch_no").agg(F.sum("keys").alias("keys"), F.sum("bytes").alias("bytes"))
+    # One row per batch: the running sums are short whatever the number of keys.
+    so_far = Window.orderBy("batch_no")
+    batches = published.spark.range(final_batch + 1).select(F.col("id").alias("batch_no")).join(per_batch, "batch_no", "left")
+    return batches.select("batch_no", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for c, name in (("keys", "live_keys"), ("bytes", "state_bytes"))])

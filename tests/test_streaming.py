@@ -160,6 +160,10 @@ def test_expiry_does_not_depend_on_the_files_taken_at_a_time(spark, tmp_path, mo
     assert sorted(got) == sorted(expected)
     alive = {r.product for r in expiry.alive_after(out, files - 1, rule).collect()}
     assert alive == {p for p, seq in last.items() if files - 1 - seq <= 3}
+    footprint = expiry.state_footprint(out, files - 1, rule).orderBy("batch_no").collect()
+    live = [len({k for seq, k in events if b - 3 <= seq <= b}) for b in range(files)]
+    assert [(r.batch_no, r.live_keys) for r in footprint] == list(enumerate(live))
+    assert all((r.state_bytes > 0) == (r.live_keys > 0) for r in footprint)
 
 
 def test_sliding_latest(spark, landed, tmp_path):
