@@ -41,23 +41,20 @@ def word_groups(hashes: Column) -> Column:
     return F.concat(ones, F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
 
 
-def _marks(trusted: DataFrame, id_col: str, most: int) -> DataFrame:
-    """About ``most`` of the ids at most, as ``trusted_id``, to be broadcast."""
-    marks = trusted.select(F.col(id_col).cast("long").alias("trusted_id")).dropna().distinct()
-    share = most / max(most, marks.count())
-    return F.broadcast(marks.where(F.pmod(F.xxhash64("trusted_id"), F.lit(1 << 20)) < share * (1 << 20)))
+def _marks(trusted: DataFrame, id_col: str) -> DataFrame:
+    """Every id once, as ``trusted_id``."""
+    return trusted.select(F.col(id_col).cast("long").alias("trusted_id")).dropna().distinct()
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str, most_trusted: int = 1 << 16) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> list[float]:
     """Per bucket, the log of its share in trusted documents over its share in all documents.
 
-    ``trusted`` has the ids of trusted documents. Of more than ``most_trusted``
-    about so many are used, chosen by a hash of the id; this bounds what is
-    broadcast. All documents count for the corpus, with their whole texts. Shares
-    in trusted text are drawn towards those of the corpus, by
-    :data:`PRIOR` counts per bucket, so few trusted documents decide little.
+    ``trusted`` has the ids of trusted documents. All of them count, and all
+    documents count for the corpus, with their whole texts. Shares in trusted
+    text are drawn towards those of the corpus, by :data:`PRIOR` counts per
+    bucket, so few trusted documents decide little.
     """
-    marks = _marks(trusted, id_col, most_trusted)
+    marks = _marks(trusted, id_col)
     rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     rows = with_words(rows.join(marks, F.col("id") == F.col("trusted_id"), "left"))
     groups = rows.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), word_groups(F.col("hashes")).alias("groups"))
@@ -70,7 +67,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str,
     return [math.log((t + prior * share) / (total_trusted + prior)) - math.log(share) for share, t in shares]
 
 
-def fitted(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_trusted: int = 1 << 16) -> tuple[list[float], float]:
+def fitted(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[float], float]:
     """``ratios`` and ``least`` for :func:`judged`.
 
     One in :data:`LEFT_OUT` trusted documents does not count as trusted in the
@@ -79,8 +76,8 @@ def fitted(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col
     such document nothing is known of that scale, and no text goes by its ratio.
     """
     left_out = F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit("left out")), F.lit(LEFT_OUT)) == 0
-    ratios = log_ratios(docs, trusted.where(~left_out), id_col, text_col, most_trusted)
-    marks = _marks(trusted.where(left_out), id_col, most_trusted)
+    ratios = log_ratios(docs, trusted.where(~left_out), id_col, text_col)
+    marks = _marks(trusted.where(left_out), id_col)
     scored = judged(docs.join(marks, docs[id_col] == marks["trusted_id"], "left_semi"), ratios, id_col, text_col)
     least = scored.agg(F.percentile_approx(F.when(~F.col("base_failed"), F.col("ratio")), LOST, 10000)).first()[0]
     return ratios, -math.inf if least is None else least

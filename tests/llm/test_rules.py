@@ -73,3 +73,12 @@ def test_no_python_step_and_empty_table(spark):
     judged = rules.judged(frame(spark, []), rules.log_ratios(frame(spark, []), frame(spark, []), "doc_id", "text"))
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert judged.count() == 0 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_every_trusted_document_counts(spark):
+    n = 70_000
+    docs = spark.range(n).selectExpr("id AS doc_id", "'word' AS text")
+    ratios = rules.log_ratios(docs, docs, "doc_id", "text")
+    # A bucket that no text has shows how many words of trusted text were counted in all.
+    prior = rules.PRIOR * rules.BUCKETS
+    assert math.isclose(min(ratios), math.log(prior / (n + prior)))
