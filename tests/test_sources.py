@@ -11,6 +11,7 @@ from clickflow.plans.audience import poi_audience_day_job
 from clickflow.sources.lists import read_value_list
 from clickflow.sources.logs import read_log_files
 from clickflow.streaming import counters
+from clickflow.streaming.runner import start_stream
 from clickflow.streaming.source import stream_log_lines
 from tests.conftest import rows_of
 from tests.test_units import GOLDEN
@@ -73,3 +74,12 @@ def test_hourly_job_over_files_gives_two_results_and_drops(spark, tmp_path):
     assert ("Acme,Soap", 1704067200000, 2, 1, 3) in rows_of(job.activity)
     assert ("Acme,Soap", 1704067200000, 3) in rows_of(job.visitors)
     assert job.combined.count() == 3
+
+
+def test_a_volume_per_trigger_takes_many_small_files_at_once(spark, tmp_path):
+    lines = spark.range(8).selectExpr("id AS line_id", "'f' AS file_name", "1 AS line_no", "timestamp_ntz'2026-03-01' AS file_time", "'x' AS value")
+    lines.repartition(8).write.parquet(str(tmp_path / "landing"))
+    batches = []
+    stream = stream_log_lines(spark, str(tmp_path / "landing"), max_bytes_per_trigger=1 << 20)
+    start_stream(stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), str(tmp_path / "checkpoint"))
+    assert batches == [8]
