@@ -11,7 +11,7 @@ from clickflow.plans.audience import poi_audience_day_job
 from clickflow.sources.lists import read_value_list
 from clickflow.sources.logs import read_log_files
 from clickflow.streaming import counters
-from clickflow.streaming.runner import start_stream
+from clickflow.streaming.runner import few_listing_tasks, start_stream
 from clickflow.streaming.source import stream_log_lines
 from tests.conftest import rows_of
 from tests.test_units import GOLDEN
@@ -83,3 +83,11 @@ def test_a_volume_per_trigger_takes_many_small_files_at_once(spark, tmp_path):
     stream = stream_log_lines(spark, str(tmp_path / "landing"), max_bytes_per_trigger=1 << 20)
     start_stream(stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.count())), str(tmp_path / "checkpoint"))
     assert batches == [8]
+
+
+def test_a_stream_lists_its_files_in_few_tasks(spark):
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    with few_listing_tasks(spark):
+        assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(key) == before
