@@ -22,6 +22,8 @@ PRIOR = 4
 LEFT_OUT = 4
 # Share of the trusted documents left out that may score below the threshold.
 LOST = 0.01
+# Lists that the ids of trusted documents are dealt into.
+ID_LISTS = 1 << 16
 SYMBOLS = "[#*$%&|<>]"
 BLANK_RUN = r"[\x20\x09-\x0D]+"
 # Words in the groups that repetition is measured by.
@@ -41,9 +43,20 @@ def word_groups(hashes: Column) -> Column:
     return F.concat(ones, F.slice(pairs, 1, F.greatest(F.size(hashes) - 1, F.lit(0))))
 
 
-def _marks(trusted: DataFrame, id_col: str) -> DataFrame:
-    """Every id once, as ``trusted_id``."""
-    return trusted.select(F.col(id_col).cast("long").alias("trusted_id")).dropna().distinct()
+def _marked(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``text`` of all documents, and whether ``trusted`` has their id.
+
+    The ids go to every task in packed lists, at about eight bytes each, so that no text is shuffled to meet them.
+    """
+
+    def list_of(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(ID_LISTS)).cast("int")
+
+    ids = trusted.select(F.col(id_col).cast("long").alias("trusted_id")).dropna()
+    lists = ids.groupBy(list_of(F.col("trusted_id")).alias("list")).agg(F.collect_set("trusted_id").alias("trusted_ids"))
+    rows = docs.select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    rows = rows.join(F.broadcast(lists), list_of(F.col("id")) == F.col("list"), "left")
+    return rows.select("id", "text", F.coalesce(F.array_contains("trusted_ids", F.col("id")), F.lit(False)).alias("trusted"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> list[float]:
@@ -54,10 +67,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str)
     text are drawn towards those of the corpus, by :data:`PRIOR` counts per
     bucket, so few trusted documents decide little.
     """
-    marks = _marks(trusted, id_col)
-    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    rows = with_words(rows.join(marks, F.col("id") == F.col("trusted_id"), "left"))
-    groups = rows.select(F.col("trusted_id").isNotNull().cast("int").alias("t"), word_groups(F.col("hashes")).alias("groups"))
+    rows = with_words(_marked(docs, trusted, id_col, text_col))
+    groups = rows.select(F.col("trusted").cast("int").alias("t"), word_groups(F.col("hashes")).alias("groups"))
     # The outer form keeps Spark from checking for empty lists first, which would hash all words twice.
     groups = groups.select("t", F.explode_outer("groups").alias("bucket")).where("bucket IS NOT NULL")
     counts = {b: (n, t) for b, n, t in groups.groupBy("bucket").agg(F.count(F.lit(1)), F.sum("t")).collect()}
@@ -77,8 +88,7 @@ def fitted(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col
     """
     left_out = F.pmod(F.xxhash64(F.col(id_col).cast("long"), F.lit("left out")), F.lit(LEFT_OUT)) == 0
     ratios = log_ratios(docs, trusted.where(~left_out), id_col, text_col)
-    marks = _marks(trusted.where(left_out), id_col)
-    scored = judged(docs.join(marks, docs[id_col] == marks["trusted_id"], "left_semi"), ratios, id_col, text_col)
+    scored = judged(_marked(docs, trusted.where(left_out), id_col, text_col).where("trusted"), ratios, "id", "text")
     least = scored.agg(F.percentile_approx(F.when(~F.col("base_failed"), F.col("ratio")), LOST, 10000)).first()[0]
     return ratios, -math.inf if least is None else least
 

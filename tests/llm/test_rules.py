@@ -82,3 +82,17 @@ def test_every_trusted_document_counts(spark):
     # A bucket that no text has shows how many words of trusted text were counted in all.
     prior = rules.PRIOR * rules.BUCKETS
     assert math.isclose(min(ratios), math.log(prior / (n + prior)))
+
+
+def test_texts_are_not_shuffled_to_find_trusted_ones(spark):
+    """However many documents are trusted, only their ids travel."""
+    docs = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, None), (None, "d")])
+    trusted = frame(spark, [(1, None), (1, None), (3, None), (None, None), (9, None)]).select("doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = rules._marked(docs, trusted, "doc_id", "text")
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, marked.collect()), key=repr) == [(1, "a", True), (1, "b", True), (2, "c", False), (3, "", True), (None, "d", False)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
