@@ -2,15 +2,14 @@
 
 The most frequent chunks of the corpus are encoded once and compiled into an
 acyclic transducer, which tasks map into memory. Chunks that it lacks are
-merged exactly, all of a block side by side.
+merged exactly, all of a block side by side. Spark broadcasts the tables, so
+they go from the executors when they are no longer used.
 """
 
 from __future__ import annotations
 
-import atexit
 import json
-import os
-import shutil
+import mmap
 import tempfile
 from collections.abc import Iterator
 
@@ -18,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.llm.chunks import Chunks, Ragged, chunks_of, encode_block, shipped_file
+from clickflow.llm.chunks import Chunks, Ragged, chunks_of, encode_block
 from clickflow.llm.frames import document_rows, saved
 from clickflow.llm.lexicon import compile_lexicon, look_up
 from clickflow.llm.words import text_blocks
@@ -121,12 +121,25 @@ def merge_chunks(tables: dict[str, np.ndarray], chunks: list[str]) -> Ragged:
     return merged.take(parts).merged(np.append(0, np.cumsum(sizes, dtype=np.int64)))
 
 
+def mapped(tables: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """``tables`` mapped into memory from a file without a name, which goes with the process."""
+    starts = {}
+    with tempfile.TemporaryFile() as f:
+        for name, values in tables.items():
+            # Places that fit every type of number.
+            f.write(bytes(-f.tell() % 8))
+            starts[name] = f.tell()
+            f.write(values.tobytes())
+        f.flush()
+        data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+    return {n: np.ndarray(v.shape, v.dtype, data, starts[n]) for n, v in tables.items()}
+
+
 class Encoder:
-    """Encodes and decodes blocks of text with the tables of one file."""
+    """Encodes and decodes blocks of text with the tables of :func:`compiled_tables`."""
 
-    def __init__(self, path: str) -> None:
-        names = np.load(path + "/names.npy") if os.path.isdir(path) else None
-        self.tables = {n: np.load(f"{path}/{n}.npy", mmap_mode="r") for n in names.tolist()}
+    def __init__(self, tables: dict[str, np.ndarray]) -> None:
+        self.tables = mapped(tables)
         bounds = np.ascontiguousarray(self.tables["token_bounds"], np.int64)
         self.token_bytes = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(self.tables["token_bytes"])])
 
@@ -177,25 +190,17 @@ def frequent_chunks(texts: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
     return [r["chunk"] for r in counts.where(F.col("level") >= least).select("chunk").collect()] if least is not None else []
 
 
-def write_tables(path: str, tokenizer: str, chunks: list[str]) -> None:
-    """Compile the tokenizer file and a lexicon of ``chunks`` into arrays under the folder ``path``."""
+def compiled_tables(tokenizer: str, chunks: list[str]) -> dict[str, np.ndarray]:
+    """The tokenizer file and a lexicon of ``chunks``, compiled into arrays."""
     tables = read_vocabulary(tokenizer)
     words = sorted(c.encode() for c in set(chunks))
     ids = merge_chunks(tables, [w.decode() for w in words])
-    tables |= compile_lexicon(words) | {"word_tokens": ids.values, "word_bounds": ids.bounds}
-    for name, values in tables.items():
-        np.save(f"{path}/{name}.npy", values)
-    np.save(f"{path}/names.npy", np.array(list(tables)))
-
-
-_encoders: dict[str, Encoder] = {}
+    return tables | compile_lexicon(words) | {"word_tokens": ids.values, "word_bounds": ids.bounds}
 
 
-def _coding(name: str):
+def _coding(tables: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if name not in _encoders:
-            _encoders[name] = Encoder(shipped_file(name))
-        encoder = _encoders[name]
+        encoder = Encoder(tables.value)
         for table in text_blocks(batches, BLOCK_BYTES):
             tokens = encode_block(encoder, table["text"].combine_chunks(), BLOCK_BYTES)
             ids = tokens.values.tobytes()
@@ -218,13 +223,5 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", t
     spark = docs.sparkSession
     ship_package(spark)
     rows = document_rows(docs, id_col, text_col).select("doc_id", "text")
-    # The driver serves the files for as long as executors may join.
-    folder = tempfile.mkdtemp(prefix="lexicon-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    tables = f"{folder}/tables"
-    os.mkdir(tables)
-    write_tables(tables, tokenizer, frequent_chunks(rows.select("text"), lexicon_words))
-    # Clusters take no plain folders; an archive is unpacked once on every executor.
-    archive = shutil.make_archive(f"{os.path.realpath(folder)}/{os.path.basename(folder)}", "zip", tables)
-    spark.sparkContext.addArchive(archive)
-    return rows.mapInArrow(_coding(os.path.basename(archive)), "doc_id long, n_tokens long, ids binary, decoded string")
+    tables = spark.sparkContext.broadcast(compiled_tables(tokenizer, frequent_chunks(rows.select("text"), lexicon_words)))
+    return rows.mapInArrow(_coding(tables), "doc_id long, n_tokens long, ids binary, decoded string")

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -78,3 +79,18 @@ def test_empty_tables(spark, tmp_path):
     assert bpe.encode_and_decode(frame(spark, []), jobs.tokenizer_file()).count() == 0
     tokens.write_tokens(frame(spark, []), str(tmp_path / "files"), jobs.tokenizer_file(), end_id=2)
     assert tokens.read_documents(spark, str(tmp_path / "files")).count() == 0
+
+
+def test_no_file_stays_on_executors(spark):
+    before = spark.sparkContext.listArchives
+    assert bpe.encode_and_decode(frame(spark, odd_rows()), jobs.tokenizer_file()).count()
+    assert spark.sparkContext.listArchives == before
+
+
+def test_known_chunks_are_not_tokenized_again():
+    encoder = tokens.LibraryEncoder(jobs.tokenizer_file())
+    chunks = pa.array([f" w{i}" for i in range(200_000)], pa.large_string())
+    first = encoder.chunk_tokens(chunks)
+    encoder.tokenizer = None
+    again = encoder.chunk_tokens(chunks)
+    assert np.array_equal(first.values, again.values) and np.array_equal(first.bounds, again.bounds)
