@@ -33,11 +33,11 @@ FILE_BYTES = 64 << 20
 RANK_STEP = 512
 LEVELS = 4
 # Chunks that are tokenized in one call.
-JOINED = 1 << 12
+JOINED = 1 << 9
 # Texts given to the library at once; its results take far more memory than the ids.
 BATCH = 16
 # Chunks of up to so many bytes, and how many of them, whose ids a worker keeps from block to block.
-KNOWN_BYTES, KNOWN = 32, 1 << 17
+KNOWN_BYTES, KNOWN = 32, 1 << 18
 
 _LEVEL = pa.struct([("chunks", pa.binary()), ("marks", pa.binary()), ("ranks", pa.binary())])
 _SEGMENT = "part int, segment int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, levels array<struct<chunks: binary, marks: binary, ranks: binary>>"
