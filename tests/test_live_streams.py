@@ -2,10 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from clickflow.streaming import archive, counters
 from clickflow.streaming.source import stream_log_lines
-from tests.test_streaming import HOUR, KEY_PRODUCT, land
+from tests.test_streaming import BASE, HOUR, KEY_PRODUCT, _line, land
 
 
 def test_keys_close_while_no_file_arrives_and_once_across_a_restart(spark, tmp_path):
@@ -27,6 +28,33 @@ def test_keys_close_while_no_file_arrives_and_once_across_a_restart(spark, tmp_p
     assert [tuple(r) for r in job.totals().collect()] == [(KEY_PRODUCT, HOUR, 3, 1, 6)]
 
 
+def test_keys_share_one_row_of_state_and_close_on_their_own(spark, tmp_path):
+    folder, out, checkpoint = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    folder.mkdir()
+
+    def land_products(name, numbers):
+        values = [_line("page_view", product=f"Product {n}") for n in numbers]
+        rows = {"line_id": numbers, "file_name": [name] * len(values), "line_no": pa.array(numbers, pa.int32()), "file_time": pa.array([BASE] * len(values), pa.timestamp("us")), "value": values}
+        pq.write_table(pa.table(rows), folder / f"{name}.parquet")
+
+    def start(idle_limit_s):
+        lines = stream_log_lines(spark, str(folder), max_files_per_trigger=100)
+        return archive.start_idle_totals(spark, lines, out, checkpoint, idle_limit_s=idle_limit_s, processing_time="500 milliseconds", key_groups=1)
+
+    land_products("a", list(range(20)))
+    job = start(600)
+    while not any(s["numRowsTotal"] for s in (job.query.lastProgress or {}).get("stateOperators", [])):
+        assert not job.query.awaitTermination(0.3)
+    assert job.query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    job.query.stop()
+    land_products("b", [7])
+    job = start(2)
+    job.stop_when_closed()
+    assert sorted(tuple(r) for r in job.totals().collect()) == sorted((f"Product {n}", HOUR, 0, 0, 2 if n == 7 else 1) for n in range(20))
+    # The product that came again closes after the others.
+    assert [r.n for r in job.closings.batches().groupBy("batch_no").agg(F.count("*").alias("n")).orderBy("batch_no").collect()] == [19, 1]
+
+
 def _land_empty(folder):
     kinds = [("line_id", pa.int64()), ("file_name", pa.string()), ("line_no", pa.int32()), ("file_time", pa.timestamp("us")), ("value", pa.string())]
     pq.write_table(pa.schema(kinds).empty_table(), f"{folder}/g.parquet")
