@@ -35,13 +35,14 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     inside = Window.partitionBy("visitor", "block").orderBy("ts_ms")
     events = events.withColumn("block", _block()).withColumn("opens", _gap(F.col("ts_ms"), F.lag("ts_ms").over(inside), gap_ms))
     start = F.last(F.when(F.col("opens"), F.col("ts_ms")), True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    parts = events.withColumn("part", start).groupBy("visitor", "part", "product").agg(
+    # A part lies in one block: with the block in the key, rows stay where the windows put them.
+    parts = events.withColumn("part", start).groupBy("visitor", "block", "part", "product").agg(
         F.max("ts_ms").alias("end"), F.count(F.lit(1)).alias("events"), *count_aggregates(),
         F.min(F.struct("ts_ms", "line_id", "referrer", "page")).alias("entry"),
     )
     # Parts of a session meet where one block ends and the next begins. A visitor has at most a few of them an hour.
     over = Window.partitionBy("visitor").orderBy("part")
-    spans = parts.groupBy("visitor", "part").agg(F.max("end").alias("end"))
+    spans = parts.groupBy("visitor", "block", "part").agg(F.max("end").alias("end"))
     spans = spans.withColumn("opens", _gap(F.col("part"), F.lag("end").over(over), gap_ms))
     first = F.last(F.when(F.col("opens"), F.col("part")), True).over(over.rowsBetween(Window.unboundedPreceding, 0))
     found = parts.join(spans.select("visitor", "part", first.alias("session_start_ms")), ["visitor", "part"])

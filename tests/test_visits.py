@@ -1,6 +1,7 @@
 """Visitor jobs on made-up lines of which one visitor wrote most."""
 
 import random
+import re
 from datetime import datetime
 
 import pytest
@@ -48,3 +49,9 @@ def test_no_task_orders_all_events_of_a_visitor(spark, folder):
         plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
         windows = [line for line in plan.splitlines() if "Window [" in line]
         assert windows and all("block" in w or "part" in w for w in windows)
+
+
+def test_parts_of_sessions_are_grouped_where_the_windows_put_them(spark, folder):
+    plan = visitors.visitor_sessions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(visitor#\d+, block#", plan)
+    assert not re.search(r"Exchange hashpartitioning\(visitor#\d+, part#\w+, product#", plan)
