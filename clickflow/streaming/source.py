@@ -16,7 +16,7 @@ from clickflow import schemas
 from clickflow.sources.logs import with_file_columns
 
 
-def bounded_reader(spark: SparkSession, max_files: int, max_bytes: int | None = None) -> DataStreamReader:
+def bounded_reader(spark: SparkSession, max_files: int | None, max_bytes: int | None = None) -> DataStreamReader:
     """A stream reader whose micro-batches take ``max_bytes`` of files if given, else ``max_files`` files."""
     if max_bytes is None:
         return spark.readStream.option("maxFilesPerTrigger", max_files)
@@ -48,7 +48,7 @@ def stream_log_lines(
     raise ValueError(f"unknown landing format {fmt!r}")
 
 
-def stream_topic_records(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None, **kafka_options: str) -> DataFrame:
+def stream_topic_records(spark: SparkSession, source: str, *, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None, **kafka_options: str) -> DataFrame:
     """Topic records as a stream (``schemas.TOPIC_RECORDS`` columns).
 
     ``source`` is either ``kafka:<bootstrap servers>`` (reads every partition
@@ -72,7 +72,7 @@ def stream_topic_records(spark: SparkSession, source: str, *, max_files_per_trig
             "key",
             "value",
         )
-    reader = spark.readStream.schema(schemas.TOPIC_RECORDS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    reader = spark.readStream
+    if max_files_per_trigger or max_bytes_per_trigger:
+        reader = bounded_reader(spark, max_files_per_trigger, max_bytes_per_trigger)
+    return reader.schema(schemas.TOPIC_RECORDS).parquet(source)

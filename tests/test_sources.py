@@ -6,13 +6,14 @@ import contextlib
 import os
 from datetime import datetime
 
+from clickflow import schemas
 from clickflow.operators import parse, rollups
 from clickflow.plans.audience import poi_audience_day_job
 from clickflow.sources.lists import read_value_list
 from clickflow.sources.logs import read_log_files
 from clickflow.streaming import counters
 from clickflow.streaming.runner import few_listing_tasks, start_stream
-from clickflow.streaming.source import stream_log_lines
+from clickflow.streaming.source import stream_log_lines, stream_topic_records
 from tests.conftest import rows_of
 from tests.test_units import GOLDEN
 
@@ -91,3 +92,12 @@ def test_a_stream_lists_its_files_in_few_tasks(spark):
     with few_listing_tasks(spark):
         assert int(spark.conf.get(key)) == 4 * spark.sparkContext.defaultParallelism < int(before)
     assert spark.conf.get(key) == before
+
+
+def test_a_volume_per_trigger_takes_many_exports_of_a_topic_at_once(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    spark.createDataFrame([("t", 0, n, None, None, None, b"x") for n in range(6)], schemas.TOPIC_RECORDS).repartition(6).write.parquet(folder)
+    sizes = []
+    records = stream_topic_records(spark, folder, max_bytes_per_trigger=1 << 20)
+    start_stream(records.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())), str(tmp_path / "checkpoint"))
+    assert sizes == [6]
