@@ -119,7 +119,6 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: s
         return 0 if before is None else before + 1
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         first_seq = first_seq_of(batch_id)
         # One row per file of this batch: bounded by the files per trigger.
         files = batch.groupBy("file_name").agg(
@@ -129,19 +128,19 @@ def start_ingest(spark: SparkSession, lines: DataFrame, root: str, checkpoint: s
         files = files.withColumn("file_seq", (F.row_number().over(order) - 1 + first_seq).cast("bigint"))
         files = files.select(*FILES.fieldNames()).persist()
         events = prs.parse_activity(batch, keep=("line_id", "file_name"))
-        events = events.join(F.broadcast(files.select("file_name", "file_seq")), "file_name").persist()
+        events = events.join(F.broadcast(files.select("file_name", "file_seq")), "file_name")
         tables.write_batch(events.select(*EVENTS.fieldNames()), out.events_path, batch_id)
-        counts = events.groupBy("file_name", "file_seq", *rollups.HOURLY_KEY).agg(
+        # Counted from the stored events: reading back a few columns costs less than parsing again or caching every line.
+        stored = out.events().where(F.col(tables.BATCH_COL) == batch_id)
+        counts = stored.groupBy("file_name", "file_seq", *rollups.HOURLY_KEY).agg(
             *rollups.count_aggregates(), visitor_sketch().alias("visitor_sketch"))
         # All rows of a key go to one file, so that streams which take a few files at a time read them in order.
         counts = counts.select(*FILE_COUNTS.fieldNames()).repartition(*rollups.HOURLY_KEY)
         tables.write_batch(counts, out.file_counts_path, batch_id)
-        events.unpersist()
         tables.write_batch(prs.rejected_lines(batch), out.quarantine_path, batch_id)
         tables.write_batch(files, out.files_path, batch_id)
         progress["batch"], progress["next_seq"] = batch_id, first_seq + files.count()
         files.unpersist()
-        batch.unpersist()
 
     start_stream(lines.writeStream.foreachBatch(each_batch), checkpoint, **run)
     return out

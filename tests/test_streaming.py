@@ -95,6 +95,23 @@ def test_ingest_numbers_every_file(spark, landed, tmp_path):
     assert tabs.quarantine().count() == TICKS - len(KEY_EVENTS)
 
 
+@pytest.fixture()
+def cached_columns(spark, monkeypatch):
+    """Columns of every frame that is cached during the test."""
+    found, frame = set(), type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: found.update(df.columns) or persist(df, *level))
+    return found
+
+
+def test_ingest_does_not_cache_lines(spark, landed, tmp_path, cached_columns):
+    tabs = _ingested(spark, landed, tmp_path)
+    assert cached_columns.isdisjoint({"value", "visitor"})
+    stored = tables.read_batches(spark, tabs.file_counts_path, ingest.FILE_COUNTS).orderBy("file_seq")
+    assert [(r.file_seq, r.purchase_count, r.add_to_cart_count, r.page_view_count) for r in stored.collect()] == [
+        (0, 0, 0, 3), (1, 2, 1, 2), (10, 0, 0, 1), (20, 1, 0, 0)]
+
+
 def test_running_exposure_per_file(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "x"), str(tmp_path / "x-ck"),
