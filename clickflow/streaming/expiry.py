@@ -95,12 +95,11 @@ def _start(ingest: IngestTables, target: Published, checkpoint: str, rule: IdleR
         return F.lit(first_file) - F.col("last_batch") < rule.restart_gap
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.withColumnRenamed("file_seq", "last_batch").persist()
+        files = batch.withColumnRenamed("file_seq", "last_batch")
         if batch_id and batch_id % compact_every == 0:
             target.compact(upto=batch_id - 1, keep=not_idle(files))
         rows = running_totals(target.before_batch(batch_id), files, rule, totals)
         target.publish(rows.select(*target.schema.fieldNames()), batch_id)
-        files.unpersist()
 
     target.query = start_stream(ingest.file_counts_stream().writeStream.foreachBatch(each_batch), checkpoint, **run)
     return target

@@ -112,6 +112,13 @@ def test_ingest_does_not_cache_lines(spark, landed, tmp_path, cached_columns):
         (0, 0, 0, 3), (1, 2, 1, 2), (10, 0, 0, 1), (20, 1, 0, 0)]
 
 
+def test_expiring_sketches_are_not_cached(spark, landed, tmp_path, cached_columns):
+    tabs = _ingested(spark, landed, tmp_path)
+    out = expiry.start_expiring_sketches(spark, tabs, str(tmp_path / "x"), str(tmp_path / "x-ck"), idle_timeout_s=None)
+    assert "visitor_sketch" not in cached_columns
+    assert [r.approx_visitors for r in expiry.with_estimate(out.batches()).orderBy("last_batch").collect()] == [3, 5, 5, 5]
+
+
 def test_running_exposure_per_file(spark, landed, tmp_path):
     tabs = _ingested(spark, landed, tmp_path)
     out = expiry.start_idle_counters(spark, tabs, str(tmp_path / "x"), str(tmp_path / "x-ck"),
