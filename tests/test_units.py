@@ -146,6 +146,15 @@ def test_log_file_round_trip(spark, tmp_path):
     assert parse.rejected_lines(back.withColumn("line_no", F.lit(1))).count() == 0
 
 
+def test_log_files_hold_events_that_follow_one_another(spark, tmp_path):
+    # Made-up events whose order in the table is not their order in time.
+    values = [f"{1704067200000 + i * 7 % 20}\tDirect\tpurchase\t\tVisitor-1\tPage-1\tAcme,Soap" for i in range(20)]
+    write_log_files(parse.parse_activity(lines_df(spark, values), with_props=False), str(tmp_path / "logs"), max_lines=3)
+    files = [path.read_text().splitlines() for path in (tmp_path / "logs").glob("part-*")]
+    times = sorted([int(line.split("\t")[0]) for line in lines] for lines in files)
+    assert [t for file in times for t in file] == list(range(1704067200000, 1704067200020))
+
+
 def test_topic_record_round_trip(spark):
     events = parse.parse_activity(lines_df(spark, GOLDEN), with_props=False)
     records = to_topic_records(events).withColumn("partition", F.lit(0)).withColumn(
