@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickflow.functions.parsing import REASON_BAD_TIMESTAMP, REASON_FIELD_COUNT, first_field, reject_reason
+from clickflow.functions.parsing import REASON_FIELD_COUNT, first_field, reject_reason
 
 # Lines per block when tracking the running maximum timestamp of a file.
 # Blocks bound the rows one window partition holds, so one huge file does
@@ -18,26 +18,20 @@ def with_out_of_order(lines: DataFrame, *, block_lines: int = DEFAULT_BLOCK_LINE
     line is not kept). The running maximum is computed in two levels: per
     block of ``block_lines`` lines by a window partitioned by (file, block),
     then carried across blocks from a per-block maximum, which is one row
-    per block.
+    per block. The carried maximum enters its block as a row ahead of the
+    lines, so a task sorts its lines once and joins nothing.
     """
     blocked = lines.withColumn("_block", (F.col("line_no") - F.col("line_no") % block_lines))
     block_max = blocked.groupBy("file_name", "_block").agg(F.max("ts_ms").alias("_block_max"))
-    carry = block_max.select(
-        "file_name",
-        "_block",
-        F.max("_block_max")
-        .over(Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
-    in_block = Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(
+    earlier_blocks = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("file_name", "_block", F.max("_block_max").over(earlier_blocks).alias("_carry"))
+    rows = blocked.unionByName(carried.where(F.col("_carry").isNotNull()), allowMissingColumns=True)
+    in_block = Window.partitionBy("file_name", "_block").orderBy(F.col("_carry").isNull(), "line_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    flagged = blocked.join(carry, ["file_name", "_block"], "left").withColumn(
-        "_prior_max", F.greatest(F.max("ts_ms").over(in_block), F.col("_carry"))
-    )
-    return flagged.withColumn(
-        "out_of_order", F.coalesce(F.col("ts_ms") < F.col("_prior_max"), F.lit(False))
-    ).drop("_block", "_block_max", "_carry", "_prior_max")
+    prior_max = F.max(F.coalesce("_carry", "ts_ms")).over(in_block)
+    flagged = rows.withColumn("out_of_order", F.coalesce(F.col("ts_ms") < prior_max, F.lit(False)))
+    return flagged.where(F.col("_carry").isNull()).drop("_block", "_carry")
 
 
 def log_file_quality_counts(lines: DataFrame, *, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
@@ -49,20 +43,21 @@ def log_file_quality_counts(lines: DataFrame, *, block_lines: int = DEFAULT_BLOC
     classified = lines.select(
         "file_name", "file_time", "line_no", "value", reject_reason(F.col("value")).alias("reason")
     )
+    # Sorted with every line: a flag takes less memory than the reason's text. Only kept lines have a timestamp.
     with_ts = classified.select(
         "file_name",
         "file_time",
         "line_no",
-        "reason",
+        F.coalesce(F.col("reason") == REASON_FIELD_COUNT, F.lit(False)).alias("field_count_reject"),
         F.when(F.col("reason").isNull(), first_field(F.col("value")).try_cast("bigint")).alias("ts_ms"),
     )
     flagged = with_out_of_order(with_ts, block_lines=block_lines)
     return flagged.groupBy("file_name").agg(
         F.max("file_time").alias("file_time"),
         F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("reason").isNull()).alias("kept_count"),
-        F.count_if(F.col("reason") == REASON_FIELD_COUNT).alias("field_count_rejects"),
-        F.count_if(F.col("reason") == REASON_BAD_TIMESTAMP).alias("timestamp_rejects"),
+        F.count("ts_ms").alias("kept_count"),
+        F.count_if("field_count_reject").alias("field_count_rejects"),
+        F.count_if(F.col("ts_ms").isNull() & ~F.col("field_count_reject")).alias("timestamp_rejects"),
         F.count_if(F.col("out_of_order")).alias("out_of_order_count"),
         F.min("ts_ms").alias("min_ts_ms"),
         F.max("ts_ms").alias("max_ts_ms"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.exposure import exposure_ratio, register_exposure_function
 from clickflow.functions.time import hour_bucket, hour_label, shifted_date
-from clickflow.operators import audience, parse, rollups, sketches, text
+from clickflow.operators import audience, parse, quality, rollups, sketches, text
 from clickflow.operators.records import decode_records, to_topic_records
 from clickflow.operators.synth import synthetic_clickstream
 from clickflow.sinks.log_files import write_log_files
@@ -155,6 +155,17 @@ def test_log_files_hold_events_that_follow_one_another(spark, tmp_path):
     assert [t for file in times for t in file] == list(range(1704067200000, 1704067200020))
 
 
+def test_late_lines_are_found_across_blocks_with_one_sort_and_no_join(spark, capsys):
+    # Made-up times; None stands for a rejected line.
+    times = [50, 10, None, 60, 55, 70, None, 65, 5]
+    lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(times)] + [("b", 0, 1), ("b", 5, 2)], "file_name string, line_no int, ts_ms long")
+    flagged = quality.with_out_of_order(lines, block_lines=2)
+    assert flagged.columns == [*lines.columns, "out_of_order"] and flagged.count() == lines.count()
+    assert sorted(r.line_no for r in flagged.where("out_of_order").collect()) == [1, 4, 7, 8]
+    flagged.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_topic_record_round_trip(spark):
     events = parse.parse_activity(lines_df(spark, GOLDEN), with_props=False)
     records = to_topic_records(events).withColumn("partition", F.lit(0)).withColumn(
