stream_sliding_latest: repeat rows for their windows after ordering them

Symptom: every emitted row was copied into each of its seven windows before the shuffle, and the copies were sorted on both sides of it. On larger tables these sorts spilled to disk.
Evidence: over sf0.1 the job shuffled 94 MB, 42 of them in that one stage, which sorted 1.4 million copies of 242,382 rows.
Fix: a row is the latest of its key until the key's next row. Only the emitted rows are shuffled and sorted to find that end; they are repeated for their windows as they are written.
Effect: at 1 GB of input CPU 2122 -> 1426 s, shuffle 9.01 -> 5.28 GB, spill 2.82 -> 0.00 GB, read 7.39 -> 7.39 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 1208 -> 302 MB; at 6 GB of input CPU 10148 -> 7105 s, shuffle 53.13 -> 30.67 GB, spill 23.31 -> 5.37 GB, read 49.90 -> 49.90 GB, longest task 152 -> 27 s, peak JVM execution memory of a task 2718 -> 1510 MB; with hot keys, at 1 GB of input CPU 1931 -> 1346 s, shuffle 8.68 -> 5.11 GB, spill 1.28 -> 0.00 GB, read 7.47 -> 7.47 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 1107 -> 268 MB.

@@ -1,6 +1,6 @@
 """Views over what streaming jobs publish."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.streaming import tables
@@ -16,21 +16,15 @@ def sliding_latest(
     """Per batch ``w`` and key, the key's latest emitted row among batches ``w-6 .. w``.
 
     ``emitted`` holds the rows a running job published, with ``batch_no``.
-    Each row belongs to the ``window_batches`` windows ending at its batch
-    and after (up to ``last_batch``), so the work is a constant multiple of
-    the emitted rows; ``max_by`` keeps the latest values, not a sum.
+    A row is the latest of its key from its own batch until the key's next
+    one, for ``window_batches`` batches at most and up to ``last_batch``. So
+    only the emitted rows are put in order, and each is repeated for its
+    windows at the very end.
     """
     values = [c for c in emitted.columns if c not in key and c != tables.BATCH_COL]
-    windows = emitted.withColumn(
-        "window_batch",
-        F.explode(
-            F.sequence(
-                F.col(tables.BATCH_COL),
-                F.least(F.col(tables.BATCH_COL) + (window_batches - 1), F.lit(last_batch).cast("bigint")),
-            )
-        ),
-    )
-    latest = windows.groupBy("window_batch", *key).agg(
-        F.max_by(F.struct(*values, F.col(tables.BATCH_COL).alias("latest_batch")), F.col(tables.BATCH_COL)).alias("_l")
-    )
-    return latest.select("window_batch", *key, *[F.col(f"_l.{c}").alias(c) for c in values + ["latest_batch"]])
+    batch = F.col(tables.BATCH_COL)
+    following = F.lead(tables.BATCH_COL).over(Window.partitionBy(*key).orderBy(tables.BATCH_COL))
+    until = F.least(following - 1, batch + (window_batches - 1), F.lit(last_batch).cast("bigint"))
+    latest = emitted.withColumn("_until", until).where(F.col("_until") >= batch)
+    windows = F.explode(F.sequence(batch, "_until")).alias("window_batch")
+    return latest.select(windows, *key, *values, batch.alias("latest_batch"))

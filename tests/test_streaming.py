@@ -202,6 +202,22 @@ def test_sliding_latest(spark, landed, tmp_path):
     assert got[16] == (10, 6) and 17 not in got and got[20] == (20, 6)
 
 
+def test_sliding_latest_orders_each_emitted_row_once(spark):
+    """Rows are repeated for their windows after they were put in order; keys may be null and rows may come twice."""
+    rows = [(p, HOUR, b, b and 10 * b) for p, batches in (("a", (0, 1, 5, 30)), (None, (2, 9)), ("", (3, 3, 28)), ("b", (None,))) for b in batches]
+    emitted = spark.createDataFrame(rows, "product string, timestamp_hour long, batch_no long, page_view_count long")
+    latest = views.sliding_latest(emitted.repartition(3), 31)
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Window")
+    expected = []
+    for w in range(32):
+        for p in ("a", None, ""):
+            seen = [b for q, _, b, _ in rows if q == p and w - 6 <= b <= w]
+            expected += [(w, p, HOUR, 10 * max(seen), max(seen))] if seen else []
+    assert rows_of(latest) == sorted(expected, key=repr)
+    assert rows_of(views.sliding_latest(emitted.limit(0), None)) == []
+
+
 def test_replayed_batch_leaves_table_unchanged(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([("a", 1)], "k string, v long")
