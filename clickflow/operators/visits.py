visitor_session_job: sum up sessions where their events already are

Symptom: the job shuffled far more than its input. After the events, every part of a session moved three more times with its product and way in: to be joined with its session's start, and twice to be summed up.
Evidence: over sf0.1 it wrote and read 90 MB of shuffle data, of which the events themselves are 18. Only few sessions reach from one hour's block into the next.
Fix: a narrow pass over visitors and times finds the blocks that share a session with another block. Sessions of all other blocks are summed up in place; only events of the shared blocks move again.
Effect: at 1 GB of input CPU 1334 -> 1323 s, shuffle 8.99 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1275 -> 805 MB; at 6 GB of input CPU 6601 -> 6927 s, shuffle 53.64 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.13 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 1275 -> 1208 MB; with hot keys, at 1 GB of input CPU 1471 -> 1323 s, shuffle 8.99 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 1275 -> 805 MB.

@@ -27,29 +27,48 @@ def _gap(later: Column, earlier: Column, gap_ms: int) -> Column:
     return F.coalesce(F.try_subtract(later, earlier) > gap_ms, F.lit(True))
 
 
+def _with_part(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Add ``part``: when an event's session began, as far as its own block tells."""
+    inside = Window.partitionBy("visitor", "block").orderBy("ts_ms")
+    events = events.withColumn("opens", _gap(F.col("ts_ms"), F.lag("ts_ms").over(inside), gap_ms))
+    return events.withColumn("part", F.last(F.when(F.col("opens"), F.col("ts_ms")), True).over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+
+
+def _linked_blocks(events: DataFrame, gap_ms: int) -> DataFrame:
+    """Blocks of a visitor that share a session with another block: their ``first_part``, and when its session ``began``."""
+    parts = _with_part(events.select("visitor", "block", "ts_ms"), gap_ms).groupBy("visitor", "block", "part").agg(F.max("ts_ms").alias("end"))
+    # Parts of a session meet where one block ends and the next begins. A visitor has at most a few of them an hour.
+    over = Window.partitionBy("visitor").orderBy("part")
+    parts = parts.withColumn("opens", _gap(F.col("part"), F.lag("end").over(over), gap_ms))
+    began = F.last(F.when(F.col("opens"), F.col("part")), True).over(over.rowsBetween(Window.unboundedPreceding, 0))
+    linked = ~F.col("opens") | ~F.lead("opens", 1, True).over(over)
+    parts = parts.select("visitor", "block", "part", began.alias("began"), linked.alias("linked"))
+    return parts.groupBy("visitor", "block").agg(F.min("part").alias("first_part"), F.min("began").alias("began"), F.bool_or("linked").alias("linked")).where("linked").drop("linked")
+
+
+def _summed_up(events: DataFrame, *key: str) -> DataFrame:
+    found = events.groupBy(*key).agg(
+        F.max("ts_ms").alias("session_end_ms"), F.count(F.lit(1)).alias("event_count"), *count_aggregates(),
+        F.count_distinct("product").alias("product_count"), F.min(F.struct("ts_ms", "line_id", "referrer", "page")).alias("entry"),
+    )
+    return found.select("visitor", "session_start_ms", "session_end_ms", "event_count", *COUNT_COLUMNS, "product_count", F.col("entry.referrer").alias("entry_referrer"), F.col("entry.page").alias("entry_page"))
+
+
 def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Sessions of every visitor: events with pauses of ``gap_ms`` at most between them.
 
-    Events need ``line_id``, which decides between events of one moment.
+    Events need ``line_id``, which decides between events of one moment. Those
+    without a visitor or a time belong to no session.
     """
-    inside = Window.partitionBy("visitor", "block").orderBy("ts_ms")
-    events = events.withColumn("block", _block()).withColumn("opens", _gap(F.col("ts_ms"), F.lag("ts_ms").over(inside), gap_ms))
-    start = F.last(F.when(F.col("opens"), F.col("ts_ms")), True).over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    # A part lies in one block: with the block in the key, rows stay where the windows put them.
-    parts = events.withColumn("part", start).groupBy("visitor", "block", "part", "product").agg(
-        F.max("ts_ms").alias("end"), F.count(F.lit(1)).alias("events"), *count_aggregates(),
-        F.min(F.struct("ts_ms", "line_id", "referrer", "page")).alias("entry"),
-    )
-    # Parts of a session meet where one block ends and the next begins. A visitor has at most a few of them an hour.
-    over = Window.partitionBy("visitor").orderBy("part")
-    spans = parts.groupBy("visitor", "block", "part").agg(F.max("end").alias("end"))
-    spans = spans.withColumn("opens", _gap(F.col("part"), F.lag("end").over(over), gap_ms))
-    first = F.last(F.when(F.col("opens"), F.col("part")), True).over(over.rowsBetween(Window.unboundedPreceding, 0))
-    found = parts.join(spans.select("visitor", "part", first.alias("session_start_ms")), ["visitor", "part"])
-    return found.groupBy("visitor", "session_start_ms").agg(
-        F.max("end").alias("session_end_ms"), F.sum("events").alias("event_count"), *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
-        F.count_distinct("product").alias("product_count"), F.min("entry").alias("entry"),
-    ).select("visitor", "session_start_ms", "session_end_ms", "event_count", *COUNT_COLUMNS, "product_count", F.col("entry.referrer").alias("entry_referrer"), F.col("entry.page").alias("entry_page"))
+    # Dealt out once, for both kinds of sessions below.
+    events = events.withColumn("block", _block()).where("visitor IS NOT NULL AND block IS NOT NULL").repartition("visitor", "block")
+    linked = _linked_blocks(events, gap_ms)
+    # Most sessions lie in one block. They are summed up where the windows put their events; only the others move again.
+    alone = _with_part(events, gap_ms).join(linked, ["visitor", "block"], "left").where("began IS NULL")
+    across = _with_part(events.join(linked, ["visitor", "block"]), gap_ms)
+    start = F.when(F.col("part") == F.col("first_part"), F.col("began")).otherwise(F.col("part"))
+    return _summed_up(alone.withColumnRenamed("part", "session_start_ms"), "visitor", "block", "session_start_ms").unionByName(
+        _summed_up(across.withColumn("session_start_ms", start), "visitor", "session_start_ms"))
 
 
 def attributed_purchases(events: DataFrame) -> DataFrame:

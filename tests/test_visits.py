@@ -55,3 +55,30 @@ def test_parts_of_sessions_are_grouped_where_the_windows_put_them(spark, folder)
     plan = visitors.visitor_sessions(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"Exchange hashpartitioning\(visitor#\d+, block#", plan)
     assert not re.search(r"Exchange hashpartitioning\(visitor#\d+, part#\w+, product#", plan)
+
+
+def test_whole_sessions_stay_where_their_events_are(spark, folder):
+    """Between the events of one block and its sessions there is no further shuffle."""
+    plan = visitors.visitor_sessions(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert re.fullmatch(r"visitor#\d+, block#\w+", shuffles[0])
+
+
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_sessions_over_several_blocks_and_odd_rows(spark, broadcast):
+    minute = 60_000
+    times = [(5, "p"), (50, "p"), (75, "q"), (100, None), (125, "p"), (170, "r"), (170, "r"), (400, None)]
+    rows = [(i, t * minute, f"r{i}", "purchase", "v", f"g{i}", p) for i, (t, p) in enumerate(times)]
+    # Rows without a visitor or a time are in no session. One line id comes twice, at one moment.
+    rows += [(90, minute, "r", "purchase", None, "g", "p"), (91, None, "r", "purchase", "v", "g", "p"), (92, 0, "b", None, "", None, "p"), (92, 0, "a", None, "", None, "p")]
+    events = spark.createDataFrame(rows, "line_id long, ts_ms long, referrer string, action string, visitor string, page string, product string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = rows_of(visits.sessions(events))
+        assert rows_of(visits.sessions(events.limit(0))) == []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == sorted([
+        ("", 0, 0, 2, 0, 0, 0, 1, "a", None), ("v", 5 * minute, 5 * minute, 1, 1, 0, 0, 1, "r0", "g0"), ("v", 50 * minute, 125 * minute, 4, 4, 0, 0, 2, "r1", "g1"),
+        ("v", 170 * minute, 170 * minute, 2, 2, 0, 0, 1, "r5", "g5"), ("v", 400 * minute, 400 * minute, 1, 1, 0, 0, 0, "r7", "g7")], key=repr)
